@@ -28,7 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitstat.functions.stats import MIN_PAIRS
+from splitstat.functions.stats import MIN_PAIRS, safe_pearson_agg
+from splitstat.session import materialize
 
 DEFAULT_REPLICATES = 1000
 DEFAULT_SEED = 42
@@ -37,29 +38,53 @@ UPPER_Q = 0.975
 
 
 def _partitions(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    """Partitions for the replicate stages.
+
+    Pairs are few but each expands to about B rows, so the expansion is
+    spread over at least as many partitions as the cluster has cores; the
+    explicit count keeps adaptive execution from coalescing the small input
+    into a single task before it grows.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism, 1)
 
 
 def _centred(pairs: DataFrame, group_cols: Sequence[str], x: str, ys: Sequence[str],
              keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Complete pairs with values centred on their group means, and the
-    per-group size and means (one row per group)."""
+    """Complete pairs with values centred on their group means, and per group
+    the size, the means and the exact Pearson r of each y (one row per group).
+
+    The complete pairs are checkpointed once, so every branch below reads the
+    stored pairs instead of recomputing them from the source.
+    """
     complete = F.col(x).isNotNull()
     for y in ys:
         complete = complete & F.col(y).isNotNull()
-    p = pairs.where(complete).select(
+    p = materialize(pairs.where(complete).select(
         *group_cols, *keys, F.col(x).cast("double").alias("_x"),
         *[F.col(y).cast("double").alias(f"_y{i}") for i, y in enumerate(ys)],
-    )
+    ), "bootstrap-pairs")
     stats = p.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_m"),
         F.avg("_x").alias("_mx"),
         *[F.avg(f"_y{i}").alias(f"_my{i}") for i in range(len(ys))],
+        *[safe_pearson_agg("_x", f"_y{i}").alias(f"_r{i}") for i in range(len(ys))],
     )
-    centred = p.join(stats, list(group_cols)).select(
-        *group_cols, *keys, "_m",
-        (F.col("_x") - F.col("_mx")).alias("_x"),
-        *[(F.col(f"_y{i}") - F.col(f"_my{i}")).alias(f"_y{i}") for i in range(len(ys))],
+    # Dense integer id per group: replicate aggregation keys on (id, b).
+    stats = stats.withColumn("_g", F.row_number().over(Window.orderBy(*group_cols)))
+    cx = F.col("_x") - F.col("_mx")
+    centred = p.join(F.broadcast(stats), list(group_cols)).select(
+        *group_cols, *keys, "_g", "_m", cx.alias("_x"), (cx * cx).alias("_xx"),
+        *[
+            c
+            for i in range(len(ys))
+            for c in (
+                (F.col(f"_y{i}") - F.col(f"_my{i}")).alias(f"_y{i}"),
+                ((F.col(f"_y{i}") - F.col(f"_my{i}")) ** 2).alias(f"_yy{i}"),
+                (cx * (F.col(f"_y{i}") - F.col(f"_my{i}"))).alias(f"_xy{i}"),
+            )
+        ],
     )
     return centred, stats
 
@@ -94,60 +119,58 @@ def draw_weights(sizes: DataFrame, replicates: int, seed: int, partitions: int)
         "_m", "_b", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("_j")
     )
     picked = F.pmod(F.xxhash64(F.lit(seed), F.col("_b"), F.col("_j")), F.col("_m"))
-    return draws.groupBy("_m", "_b", picked.alias("_i")).agg(F.count(F.lit(1)).alias("_w"))
+    return draws.groupBy("_m", "_b", picked.alias("_i")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def _replicate_moments(weighted: DataFrame, group_cols: Sequence[str], n_y: int, w: Column) -> DataFrame:
-    x = F.col("_x")
+def _replicate_moments(weighted: DataFrame, n_y: int, w: Column) -> DataFrame:
+    """Weighted sums per (group id, replicate).  Squares and cross products
+    were computed once per pair, before the expansion to replicates."""
     aggs = [
         F.count(F.lit(1)).alias("_nd"),
         F.sum(w).alias("_sw"),
-        F.sum(w * x).alias("_sx"),
-        F.sum(w * x * x).alias("_sxx"),
-        F.min(x).alias("_xmin"),
-        F.max(x).alias("_xmax"),
+        F.sum(w * F.col("_x")).alias("_sx"),
+        F.sum(w * F.col("_xx")).alias("_sxx"),
     ]
     for i in range(n_y):
-        y = F.col(f"_y{i}")
         aggs += [
-            F.sum(w * y).alias(f"_sy{i}"),
-            F.sum(w * y * y).alias(f"_syy{i}"),
-            F.sum(w * x * y).alias(f"_sxy{i}"),
-            F.min(y).alias(f"_ymin{i}"),
-            F.max(y).alias(f"_ymax{i}"),
+            F.sum(w * F.col(f"_y{i}")).alias(f"_sy{i}"),
+            F.sum(w * F.col(f"_yy{i}")).alias(f"_syy{i}"),
+            F.sum(w * F.col(f"_xy{i}")).alias(f"_sxy{i}"),
         ]
-    return weighted.groupBy(*group_cols, "_b").agg(*aggs)
+    return weighted.groupBy("_g", "_b").agg(*aggs)
+
 
+# A replicate whose weighted variance is below this share of its weighted
+# second moment is treated as having zero variance (all drawn values equal,
+# up to rounding of the sums).
+ZERO_VARIANCE = 1e-12
 
-def _replicate_r(moments: DataFrame, group_cols: Sequence[str], n_y: int, min_points: Column) -> DataFrame:
+
+def _replicate_r(moments: DataFrame, n_y: int, min_points: Column) -> DataFrame:
     sw = F.col("_sw")
     mx = F.col("_sx") / sw
-    vx = F.col("_sxx") / sw - mx * mx
+    exx = F.col("_sxx") / sw
+    vx = exx - mx * mx
     rs = []
     for i in range(n_y):
         my = F.col(f"_sy{i}") / sw
-        vy = F.col(f"_syy{i}") / sw - my * my
+        eyy = F.col(f"_syy{i}") / sw
+        vy = eyy - my * my
         cov = F.col(f"_sxy{i}") / sw - mx * my
-        defined = (
-            min_points
-            & (F.col("_xmax") > F.col("_xmin"))
-            & (F.col(f"_ymax{i}") > F.col(f"_ymin{i}"))
-            & (vx > 0)
-            & (vy > 0)
-        )
+        defined = min_points & (vx > ZERO_VARIANCE * exx) & (vy > ZERO_VARIANCE * eyy)
         r = F.least(F.greatest(F.try_divide(cov, F.sqrt(vx * vy)), F.lit(-1.0)), F.lit(1.0))
         rs.append(F.when(defined, r).alias(f"_r{i}"))
-    return moments.select(*group_cols, "_b", *rs)
+    return moments.select("_g", "_b", *rs)
 
 
-def _summarise(reps: DataFrame, group_cols: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _summarise(reps: DataFrame, names: Sequence[str]) -> DataFrame:
     aggs = []
     for i in range(len(names)):
         aggs += [
             F.avg(f"_r{i}").alias(f"_mean{i}"),
             F.array_sort(F.collect_list(f"_r{i}")).alias(f"_sorted{i}"),
         ]
-    s = reps.groupBy(*group_cols).agg(*aggs)
+    s = reps.groupBy("_g").agg(*aggs)
     out = []
     for i, name in enumerate(names):
         k = F.size(F.col(f"_sorted{i}"))
@@ -159,7 +182,7 @@ def _summarise(reps: DataFrame, group_cols: Sequence[str], names: Sequence[str])
             F.when(k > 0, hi).alias(f"{name}ci_upper"),
             k.cast("long").alias(f"{name}replicates"),
         ]
-    return s.select(*group_cols, *out)
+    return s.select("_g", *out)
 
 
 def _prefixes(ys: Sequence[str]) -> list[str]:
@@ -178,19 +201,27 @@ def bootstrap_pearson(
     """Multinomial bootstrap of Pearson r(x, y) per group, for one or more y.
 
     Returns one row per group having complete pairs: ``pairs`` plus, for
-    each y (prefixed ``<y>_`` when several are given), ``boot_mean``,
-    ``ci_lower``, ``ci_upper`` and ``replicates`` (kept replicates).  All
-    y columns share the same draws.
+    each y (prefixed ``<y>_`` when several are given), the exact ``r_point``
+    of the sample, ``boot_mean``, ``ci_lower``, ``ci_upper`` and
+    ``replicates`` (kept replicates).  All y columns share the same draws.
     """
     ys = [ys] if isinstance(ys, str) else list(ys)
     centred, stats = _centred(pairs, group_cols, x, ys, order_cols)
     indexed = index_pairs(centred, group_cols, order_cols)
-    weights = draw_weights(stats.select("_m").distinct(), replicates, seed, _partitions(pairs))
-    weighted = indexed.join(weights, ["_m", "_i"])
-    moments = _replicate_moments(weighted, group_cols, len(ys), F.col("_w"))
-    reps = _replicate_r(moments, group_cols, len(ys), F.col("_nd") >= MIN_PAIRS)
-    summary = _summarise(reps, group_cols, _prefixes(ys))
-    return stats.select(*group_cols, F.col("_m").alias("pairs")).join(summary, list(group_cols), "left")
+    parts = _partitions(pairs)
+    weights = draw_weights(stats.select("_m").distinct(), replicates, seed, parts)
+    values = ["_x", "_xx", *[f"_{k}{i}" for i in range(len(ys)) for k in ("y", "yy", "xy")]]
+    slim = indexed.select("_g", "_m", "_i", *values).repartition(parts, "_g", "_i")
+    weighted = slim.join(weights, ["_m", "_i"])
+    moments = _replicate_moments(weighted, len(ys), F.col("_w"))
+    reps = _replicate_r(moments, len(ys), F.col("_nd") >= MIN_PAIRS)
+    names = _prefixes(ys)
+    summary = _summarise(reps, names)
+    exact = stats.select(
+        "_g", *group_cols, F.col("_m").alias("pairs"),
+        *[F.col(f"_r{i}").alias(f"{name}r_point") for i, name in enumerate(names)],
+    )
+    return exact.join(summary, "_g", "left").drop("_g")
 
 
 # Poisson(1) cumulative probabilities P(W <= k) for k = 0.. until they reach 1
@@ -236,10 +267,12 @@ def poisson_bootstrap_pearson(
     dropped.  Returns pairs, boot_mean, ci_lower, ci_upper, replicates.
     """
     centred, stats = _centred(pairs, group_cols, x, [y], key_cols)
-    reps = centred.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    spread = centred.repartition(_partitions(pairs), *group_cols, *key_cols)
+    reps = spread.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
     u = hash_uniform(F.lit(seed), F.col("_b"), *[F.col(k) for k in key_cols])
-    weighted = reps.withColumn("_w", poisson_weight(u)).where(F.col("_w") > 0)
-    moments = _replicate_moments(weighted, group_cols, 1, F.col("_w"))
-    r = _replicate_r(moments, group_cols, 1, F.col("_sw") >= MIN_PAIRS)
-    summary = _summarise(r, group_cols, [""])
-    return stats.select(*group_cols, F.col("_m").alias("pairs")).join(summary, list(group_cols), "left")
+    weighted = reps.withColumn("_w", poisson_weight(u).cast("double")).where(F.col("_w") > 0)
+    moments = _replicate_moments(weighted, 1, F.col("_w"))
+    r = _replicate_r(moments, 1, F.col("_sw") >= MIN_PAIRS)
+    summary = _summarise(r, [""])
+    exact = stats.select("_g", *group_cols, F.col("_m").alias("pairs"))
+    return exact.join(summary, "_g", "left").drop("_g")

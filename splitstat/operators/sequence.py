@@ -72,6 +72,40 @@ def team_games(matchups: DataFrame) -> DataFrame:
     return rows.groupBy(*TEAM_GAME_KEYS).agg(*[F.sum(c).alias(c) for c in value_cols])
 
 
+def team_game_totals(enriched: DataFrame, metrics: Sequence[MetricSpec]) -> DataFrame:
+    """Team games straight from plays, for jobs that need no opponent: each
+    play counts once for its offence and once for its defence, and one
+    partial-then-final aggregation produces the same rows as
+    ``team_games(matchup_totals(...))``."""
+    sides = enriched.select(
+        "season",
+        "game_id",
+        "week",
+        F.inline(
+            F.array(
+                F.struct(F.lit(OFFENCE).alias("side"), F.col("posteam").alias("team")),
+                F.struct(F.lit(DEFENCE).alias("side"), F.col("defteam").alias("team")),
+            )
+        ),
+        "pass",
+        "rush",
+        "epa",
+        "success",
+        "interception",
+        "fumble_lost",
+    )
+    aggs = []
+    for key, plays, measure in combos(metrics):
+        keep = play_filter(plays)
+        value = F.when(keep, measure_column(measure))
+        aggs += [
+            F.sum(value).alias(f"{key}__sum"),
+            F.count(value).alias(f"{key}__cnt"),
+            F.count(F.when(keep, 1)).alias(f"{key}__rows"),
+        ]
+    return sides.groupBy(*TEAM_GAME_KEYS).agg(*aggs)
+
+
 def number_games(games: DataFrame, partition: Sequence[str] = ("side", "season", "team")) -> DataFrame:
     """Add ``game_num``: dense rank of week within a team's season.
 

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from splitstat.functions.stats import safe_pearson_agg
 from splitstat.metrics import LAST_GAME, MetricSpec
-from splitstat.operators.sequence import combo_key, matchup_totals, number_games, team_games
+from splitstat.operators.sequence import combo_key, number_games, team_game_totals
 
 SERIES_KEYS = ["metric", "season", "team", "game_num"]
 
 
 def numbered_team_games(enriched: DataFrame, metrics: Sequence[MetricSpec]) -> DataFrame:
-    return number_games(team_games(matchup_totals(enriched, metrics)))
+    return number_games(team_game_totals(enriched, metrics))
 
 
 def metric_series(numbered: DataFrame, metrics: Sequence[MetricSpec]) -> DataFrame:
     """Long series (metric, season, team, game_num, metric_value, total, plays).
 
     Games of one team sharing a game number fall in one row; a team game
-    without any non-null measure value has no row.
+    without any non-null measure value has no row.  ``side`` stays among the
+    grouping keys (a metric has one side) so that the aggregation reuses the
+    partitioning of the numbering window instead of shuffling again.
     """
     per_metric = F.array(
         *[
@@ -39,14 +41,16 @@ def metric_series(numbered: DataFrame, metrics: Sequence[MetricSpec]) -> DataFra
         F.col("metric_side") == F.col("side")
     )
     return (
-        rows.groupBy(*SERIES_KEYS)
+        rows.groupBy("side", "season", "team", "game_num", "metric")
         .agg(F.sum("total").alias("total"), F.sum("plays").alias("plays"))
         .where(F.col("plays") > 0)
-        .select(*SERIES_KEYS, (F.col("total") / F.col("plays")).alias("metric_value"), "total", "plays")
+        .select(*SERIES_KEYS, (F.col("total") / F.col("plays")).alias("metric_value"), "total", "plays",
+                "side")
     )
 
 
 def team_game_metrics(enriched: DataFrame, metrics: Sequence[MetricSpec]) -> DataFrame:
+    """The long metric series without its helper columns."""
     return metric_series(numbered_team_games(enriched, metrics), metrics).select(
         *SERIES_KEYS, "metric_value", "plays"
     )
@@ -77,6 +81,7 @@ def window_values(
     """
     rows = _windows_exploded(series, ns, last_game)
     early = F.col("game_num") <= F.col("n_games")
+    lead = ["side"] if "side" in series.columns and "side" not in keys else []
     aggs = []
     for v in value_cols:
         aggs += [
@@ -85,7 +90,8 @@ def window_values(
             F.count(F.when(early, F.col(v))).alias(f"{v}_n_early"),
             F.count(F.when(~early, F.col(v))).alias(f"{v}_n_late"),
         ]
-    return rows.groupBy(*keys, "n_games").agg(*aggs)
+    out = rows.groupBy(*lead, *keys, "n_games").agg(*aggs)
+    return out.drop(*lead)
 
 
 def row_weighted_window_values(
@@ -94,12 +100,13 @@ def row_weighted_window_values(
     """Early and late values weighted by plays: window sum over window count."""
     rows = _windows_exploded(series, ns, last_game)
     early = F.col("game_num") <= F.col("n_games")
-    return rows.groupBy(*keys, "n_games").agg(
+    lead = ["side"] if "side" in series.columns and "side" not in keys else []
+    return rows.groupBy(*lead, *keys, "n_games").agg(
         F.try_divide(F.sum(F.when(early, F.col("total"))), F.sum(F.when(early, F.col("plays")))).alias("early"),
         F.try_divide(F.sum(F.when(~early, F.col("total"))), F.sum(F.when(~early, F.col("plays")))).alias("late"),
         F.count(F.when(early, 1)).alias("n_early"),
         F.count(F.when(~early, 1)).alias("n_late"),
-    )
+    ).drop(*lead)
 
 
 def split_half_pairs(series: DataFrame, ns: Sequence[int], last_game: int = LAST_GAME) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from splitstat.metrics import ADJUSTABLE_METRICS, LAST_GAME, PREDICTIVE_WINDOWS, STANDARD_METRICS
 from splitstat.operators import adjust, predictive, profile
 from splitstat.operators.clean import clean_plays, enrich_plays
-from splitstat.operators.sequence import game_results, matchup_totals, number_games, team_game_results, team_games
+from splitstat.operators.sequence import game_results, number_games, team_game_results, team_game_totals
 from splitstat.operators.series import metric_series
 from splitstat.plans.cleaning import check_raw_schema, verify_clean
 from splitstat.plans.io import job_output, write_table
@@ -40,7 +40,7 @@ def run_all(spark: SparkSession, plays_path: str, out_dir: str) -> DataFrame:
     enriched = write_table(enrich_plays(clean), paths["enriched"])
     write_table(profile.team_season_stats(enriched), paths["team_season"])
 
-    series = metric_series(number_games(team_games(matchup_totals(enriched, STANDARD_METRICS))), STANDARD_METRICS)
+    series = metric_series(number_games(team_game_totals(enriched, STANDARD_METRICS)), STANDARD_METRICS)
     write_table(stability_table(series), paths["stability"])
 
     results = team_game_results(game_results(raw))

@@ -19,7 +19,7 @@ from splitstat.operators.bootstrap import (
     bootstrap_pearson,
     poisson_bootstrap_pearson,
 )
-from splitstat.operators.sequence import matchup_totals, number_games, team_games
+from splitstat.operators.sequence import matchup_totals, number_games, team_game_totals, team_games
 from splitstat.operators.series import (
     metric_grid,
     metric_series,
@@ -37,7 +37,7 @@ METRIC_NAMES = [m.name for m in STANDARD_METRICS]
 
 def series_from(spark: SparkSession, data_dir: str, metrics=STANDARD_METRICS) -> DataFrame:
     enriched = enriched_from(spark, data_dir)
-    return metric_series(number_games(team_games(matchup_totals(enriched, metrics))), metrics)
+    return metric_series(number_games(team_game_totals(enriched, metrics)), metrics)
 
 
 def team_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,11 @@ def stability_table(series: DataFrame, replicates: int = DEFAULT_REPLICATES,
                     metric_names=METRIC_NAMES) -> DataFrame:
     """Split-half reliability per metric and N: exact r and bootstrap."""
     pairs = pairs_of(series, ns)
-    exact = pearson_by_group(pairs, ["metric", "n_games"], "early", "late", "pairs", "r_point")
     boot = bootstrap_pearson(pairs, ["metric", "n_games"], "early", "late", ["season", "team"],
-                             replicates, seed).drop("pairs")
+                             replicates, seed)
     grid = metric_grid(series.sparkSession, metric_names, ns)
     return (
-        grid.join(exact, ["metric", "n_games"], "left")
-        .join(boot, ["metric", "n_games"], "left")
+        grid.join(boot, ["metric", "n_games"], "left")
         .select(
             "metric",
             "n_games",

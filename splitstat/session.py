@@ -41,3 +41,18 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, for scratch state of a single run."""
     return output_dir(spark, f"{name}/run-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and return a DataFrame reading it back.
+
+    Used where a small intermediate feeds several branches of a plan: the
+    upstream work then runs once (a single write, unlike an eager RDD
+    checkpoint, which computes its input twice), and lost executors recover
+    the data from the written files instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/splitstat-intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
