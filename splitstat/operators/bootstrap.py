@@ -18,6 +18,14 @@ the replicate count, not by the data.
 Poisson resampling gives every pair an independent Poisson(1) weight per
 replicate, drawn from a hash of the pair's keys, so it needs neither an
 index nor a join and scales to any number of pairs per group.
+
+Seeded-sequence resampling replays the draws of a ``java.util.Random``
+seeded per group, as a driver-side loop calling ``nextInt(m)`` m times per
+replicate would make them: replicate b takes outputs b*m .. b*m+m-1 of the
+accepted sequence.  The sequence is cut into fixed-size blocks computed in
+parallel by jumping the generator ahead; a first pass counts the outputs
+``nextInt`` rejects in each block, a running sum over blocks gives each
+block's first draw number, and a second pass emits the draw counts.
 """
 
 from __future__ import annotations
@@ -25,9 +33,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitstat.functions import lcg
 from splitstat.functions.stats import MIN_PAIRS, safe_pearson_agg
 from splitstat.session import materialize
 
@@ -122,6 +133,98 @@ def draw_weights(sizes: DataFrame, replicates: int, seed: int, partitions: int)
     return draws.groupBy("_m", "_b", picked.alias("_i")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
+SEQUENCE_BLOCK = 1 << 16
+
+
+def _sequence_blocks(sizes: DataFrame, replicates: int, block: int, partitions: int) -> DataFrame:
+    """(_m, _k, _need, _total, _blk): blocks of raw generator outputs per group size.
+
+    ``_k`` draws per replicate are taken from ``[0, _m)``; ``_need`` accepted
+    draws are wanted, and ``_total`` raw outputs are generated, leaving room
+    for rejected ones well beyond their expected count.  Running short is
+    checked later and fails the job rather than returning wrong draws.
+    """
+    need = F.col("_k").cast("long") * F.lit(replicates)
+    share = F.pmod(F.lit(lcg.TWO_31), F.col("_m")) / F.lit(float(lcg.TWO_31))
+    power_of_two = F.col("_m").bitwiseAND(F.col("_m") - 1) == 0
+    expected = F.when(power_of_two, F.lit(0.0)).otherwise(need * share / (F.lit(1.0) - share))
+    slack = F.ceil(expected * 1.5 + F.sqrt(expected) * 10 + 64)
+    sized = sizes.select("_m", "_k", need.alias("_need")).withColumn("_total", F.col("_need") + slack)
+    nblocks = F.ceil(F.col("_total") / F.lit(block)).cast("long")
+    return (
+        sized.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("long"), nblocks - 1)))
+        .repartition(partitions, "_m", "_blk")
+    )
+
+
+def _block_rejections(seed: int, block: int):
+    def run(batches):
+        for pdf in batches:
+            counts = []
+            for m, total, blk in zip(pdf["_m"], pdf["_total"], pdf["_blk"]):
+                start = int(blk) * block
+                bits = lcg.next31_block(seed, start, min(block, int(total) - start))
+                counts.append(int(lcg.bounded(bits, int(m))[1].sum()))
+            yield pdf.assign(_rej=pd.Series(counts, dtype="int64", index=pdf.index))
+    return run
+
+
+def _block_draws(seed: int, block: int):
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for m, k, need, total, blk, first in zip(
+                pdf["_m"], pdf["_k"], pdf["_need"], pdf["_total"], pdf["_blk"], pdf["_first"]
+            ):
+                start = int(blk) * block
+                bits = lcg.next31_block(seed, start, min(block, int(total) - start))
+                values, rejected = lcg.bounded(bits, int(m))
+                values = values[~rejected]
+                draw = int(first) + np.arange(len(values), dtype=np.int64)
+                keep = draw < int(need)
+                if not keep.any():
+                    continue
+                rep = draw[keep] // int(k)
+                pick = values[keep]
+                # Pre-aggregate within the block: one row per (replicate, pick).
+                pairs, counts = np.unique(np.stack([rep, pick]), axis=1, return_counts=True)
+                out.append(pd.DataFrame({
+                    "_m": np.full(pairs.shape[1], m, dtype=np.int64),
+                    "_b": pairs[0].astype(np.int64),
+                    "_i": pairs[1].astype(np.int64),
+                    "_w": counts.astype(np.float64),
+                }))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def sequence_draws(sizes: DataFrame, replicates: int, seed: int, partitions: int,
+                   block: int = SEQUENCE_BLOCK) -> DataFrame:
+    """(_m, _b, _i, _w) from the seeded ``java.util.Random`` sequence.
+
+    ``sizes`` holds ``_m`` (picks come from ``[0, _m)``) and ``_k`` (picks
+    per replicate).  Every group size replays the sequence from ``seed``.
+    """
+    blocks = _sequence_blocks(sizes, replicates, block, partitions)
+    counted = blocks.mapInPandas(
+        _block_rejections(seed, block),
+        "_m long, _k long, _need long, _total long, _blk long, _rej long",
+    )
+    before = Window.partitionBy("_m").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_m")
+    accepted = F.col("_total") - F.sum("_rej").over(whole)
+    located = counted.select(
+        "_m", "_k", "_need", "_total", "_blk",
+        (F.col("_blk") * block - F.coalesce(F.sum("_rej").over(before), F.lit(0))).alias("_first"),
+        F.when(accepted >= F.col("_need"), F.lit(True))
+        .otherwise(F.raise_error(F.lit("seeded draw sequence ran short of accepted outputs")))
+        .alias("_enough"),
+    ).where(F.col("_enough")).drop("_enough").repartition(partitions, "_m", "_blk")
+    draws = located.mapInPandas(_block_draws(seed, block), "_m long, _b long, _i long, _w double")
+    return draws.groupBy("_m", "_b", "_i").agg(F.sum("_w").alias("_w"))
+
+
 def _replicate_moments(weighted: DataFrame, n_y: int, w: Column) -> DataFrame:
     """Weighted sums per (group id, replicate).  Squares and cross products
     were computed once per pair, before the expansion to replicates."""
@@ -197,6 +300,7 @@ def bootstrap_pearson(
     order_cols: Sequence[str],
     replicates: int = DEFAULT_REPLICATES,
     seed: int = DEFAULT_SEED,
+    draws: str = "hash",
 ) -> DataFrame:
     """Multinomial bootstrap of Pearson r(x, y) per group, for one or more y.
 
@@ -204,17 +308,31 @@ def bootstrap_pearson(
     each y (prefixed ``<y>_`` when several are given), the exact ``r_point``
     of the sample, ``boot_mean``, ``ci_lower``, ``ci_upper`` and
     ``replicates`` (kept replicates).  All y columns share the same draws.
+
+    ``draws="hash"`` picks pairs by hashing (seed, replicate, draw);
+    ``draws="sequence"`` replays a ``java.util.Random(seed)`` per group, so
+    pair ``order_cols`` order and the seed fix every pick, and a replicate
+    counts as soon as it has three picks (distinct or not) and non-zero
+    variance, as a plain loop over the drawn sample would judge it.
     """
+    if draws not in ("hash", "sequence"):
+        raise ValueError(f"unknown draws: {draws}")
     ys = [ys] if isinstance(ys, str) else list(ys)
     centred, stats = _centred(pairs, group_cols, x, ys, order_cols)
     indexed = index_pairs(centred, group_cols, order_cols)
     parts = _partitions(pairs)
-    weights = draw_weights(stats.select("_m").distinct(), replicates, seed, parts)
+    sizes = stats.select("_m").distinct()
+    if draws == "sequence":
+        weights = sequence_draws(sizes.withColumn("_k", F.col("_m")), replicates, seed, parts)
+        enough = F.col("_sw") >= MIN_PAIRS
+    else:
+        weights = draw_weights(sizes, replicates, seed, parts)
+        enough = F.col("_nd") >= MIN_PAIRS
     values = ["_x", "_xx", *[f"_{k}{i}" for i in range(len(ys)) for k in ("y", "yy", "xy")]]
     slim = indexed.select("_g", "_m", "_i", *values).repartition(parts, "_g", "_i")
     weighted = slim.join(weights, ["_m", "_i"])
     moments = _replicate_moments(weighted, len(ys), F.col("_w"))
-    reps = _replicate_r(moments, len(ys), F.col("_nd") >= MIN_PAIRS)
+    reps = _replicate_r(moments, len(ys), enough)
     names = _prefixes(ys)
     summary = _summarise(reps, names)
     exact = stats.select(

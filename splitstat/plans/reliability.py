@@ -66,11 +66,11 @@ def bootstrap_ci(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_R
 
 def stability_table(series: DataFrame, replicates: int = DEFAULT_REPLICATES,
                     seed: int = DEFAULT_SEED, ns=STABILITY_WINDOWS,
-                    metric_names=METRIC_NAMES) -> DataFrame:
+                    metric_names=METRIC_NAMES, draws: str = "hash") -> DataFrame:
     """Split-half reliability per metric and N: exact r and bootstrap."""
     pairs = pairs_of(series, ns)
     boot = bootstrap_pearson(pairs, ["metric", "n_games"], "early", "late", ["season", "team"],
-                             replicates, seed)
+                             replicates, seed, draws)
     grid = metric_grid(series.sparkSession, metric_names, ns)
     return (
         grid.join(boot, ["metric", "n_games"], "left")
@@ -92,6 +92,15 @@ def stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(table, job_output(spark, "stability_report", "stability"))
 
 
+def replayed_draw_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: the stability table with bootstrap picks replayed from a
+    ``java.util.Random`` seeded with 42 for every (metric, N), drawing
+    ``nextInt(m)`` m times per replicate over the team-seasons in
+    (season, team) order, 1000 replicates.  This reproduces, pick for pick,
+    intervals computed by such a loop over the same ordered pairs."""
+    return stability_table(series_from(spark, data_dir), draws="sequence")
+
+
 def stability_row_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     w = row_weighted_window_values(series_from(spark, data_dir), ["metric", "season", "team"], STABILITY_WINDOWS)
     pairs = w.where(F.col("early").isNotNull() & F.col("late").isNotNull())
