@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitstat.operators import clean as ops
-from splitstat.plans.io import enriched_from, job_output, read_plays, write_table
+from splitstat.plans.io import enriched_from, job_output, publish, read_plays, write_table
 from splitstat.schema import CLEAN_COLUMNS, CLEAN_PLAYS, RAW_PLAYS
 
 
@@ -24,23 +24,27 @@ def verify_clean(clean: DataFrame) -> dict:
     return row
 
 
-def write_clean_table(raw: DataFrame, path: str) -> DataFrame:
-    """Clean the feed into ``path`` (replacing earlier output), verify it and
-    return the written table."""
+def write_clean_table(raw: DataFrame, path: str, publish_as: str | None = None) -> DataFrame:
+    """Clean the feed into the new folder ``path``, verify it and return the
+    written table; with ``publish_as``, the catalog table of that name then
+    serves the new files."""
     written = write_table(ops.clean_plays(raw), path)
     verify_clean(written)
+    if publish_as:
+        publish(raw.sparkSession, publish_as, path)
     return written
 
 
 def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: the clean play table, written as files and read back."""
     raw = read_plays(spark, data_dir)
-    return write_clean_table(raw, job_output(spark, "clean_plays", "clean"))
+    return write_clean_table(raw, job_output(spark, "clean_plays", "clean"), publish_as="clean_plays")
 
 
 def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: the enriched play table, written as files and read back."""
-    return write_table(enriched_from(spark, data_dir), job_output(spark, "enrich_plays", "enriched"))
+    return write_table(enriched_from(spark, data_dir), job_output(spark, "enrich_plays", "enriched"),
+                       publish_as="enriched_plays")
 
 
 def clean_verification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,16 @@ Every intermediate table is written and the next step reads the written
 table, so each stage starts from stored data (short lineage, restartable
 stages) rather than recomputing from the feed.  The feed's schema is
 checked before anything is written, so a wrong input leaves no partial
-output; every table is written with overwrite, so a rerun replaces.
+output.  Each run writes into its own new folder and, once every table is
+written, points the catalog tables at it, so a rerun replaces what the
+tables serve instead of appending to it, and a run that fails midway
+changes nothing the tables serve.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from splitstat.metrics import ADJUSTABLE_METRICS, LAST_GAME, PREDICTIVE_WINDOWS, STANDARD_METRICS
@@ -17,23 +22,34 @@ from splitstat.operators.clean import clean_plays, enrich_plays
 from splitstat.operators.sequence import game_results, number_games, team_game_results, team_game_totals
 from splitstat.operators.series import metric_series
 from splitstat.plans.cleaning import check_raw_schema, verify_clean
-from splitstat.plans.io import job_output, write_table
+from splitstat.plans.io import job_output, publish, write_table
 from splitstat.plans.opponent import opponent_adjust_table
 from splitstat.plans.reliability import METRIC_NAMES, stability_table
 from splitstat.sources.plays import table_path
 from splitstat.schema import RAW_PLAYS
 
 OUTPUTS = ["clean", "enriched", "team_season", "stability", "predictive", "opponent_adjust"]
+# Catalog table serving each output once a run has finished.
+PUBLISHED_NAMES = {
+    "clean": "clean_plays",
+    "enriched": "enriched_plays",
+    "team_season": "team_season_stats",
+    "stability": "stability_results",
+    "predictive": "predictive_results",
+    "opponent_adjust": "opponent_adjust_results",
+}
 
 
 def run_all(spark: SparkSession, plays_path: str, out_dir: str) -> DataFrame:
-    """Run every stage over the feed at ``plays_path`` into ``out_dir``.
+    """Run every stage over the feed at ``plays_path`` into a new run folder
+    under ``out_dir``, then publish the six tables.
 
     Returns (output_name, rows) for the six written tables.
     """
     check_raw_schema(spark.read.parquet(plays_path))
     raw = spark.read.schema(RAW_PLAYS).parquet(plays_path)
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in OUTPUTS}
+    run_dir = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+    paths = {name: f"{run_dir}/{name}" for name in OUTPUTS}
 
     clean = write_table(clean_plays(raw), paths["clean"])
     verify_clean(clean)
@@ -51,6 +67,9 @@ def run_all(spark: SparkSession, plays_path: str, out_dir: str) -> DataFrame:
     adjusted = adjust.adjusted_series(enriched, ADJUSTABLE_METRICS)
     write_table(opponent_adjust_table(adjusted), paths["opponent_adjust"])
 
+    for name in OUTPUTS:
+        publish(spark, PUBLISHED_NAMES[name], paths[name])
+
     counts = None
     for name in OUTPUTS:
         one = spark.read.parquet(paths[name]).groupBy().count().selectExpr(

@@ -1,11 +1,20 @@
-"""Shared reading and writing for the jobs."""
+"""Shared reading and writing for the jobs.
+
+Every run writes into a folder no earlier run has used and never deletes
+or overwrites stored files, so a failed or repeated run cannot damage
+another run's output.  "Replacing earlier output" is done by the catalog:
+``publish`` points a table name at the newest run's files, and dropping the
+old definition leaves the old files alone (the tables are declared with a
+location, so the catalog does not own their data).  Old run folders are
+left for the owner of the storage to expire.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from splitstat.operators.clean import clean_plays, enrich_plays
-from splitstat.session import output_dir
+from splitstat.session import fresh_dir
 from splitstat.sources.plays import read_metric_labels, read_plays, read_team_aliases, typed_plays
 
 __all__ = [
@@ -15,6 +24,7 @@ __all__ = [
     "read_plays",
     "read_team_aliases",
     "typed_plays",
+    "publish",
     "write_table",
 ]
 
@@ -27,15 +37,34 @@ def enriched_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_plays(clean_from(spark, data_dir))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output, and
-    return the written table read back (which also cuts the lineage)."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                publish_as: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at the new folder ``path`` and return the
+    written table read back (which also cuts the lineage).
+
+    The write fails if ``path`` already exists.  With ``publish_as`` the
+    catalog table of that name is pointed at the written files.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if publish_as:
+        publish(df.sparkSession, publish_as, path)
     return df.sparkSession.read.parquet(path)
 
 
+def publish(spark: SparkSession, name: str, path: str) -> str:
+    """Point catalog table ``name`` at the Parquet files under ``path``.
+
+    The earlier definition is dropped first; being declared with a
+    location, it takes none of its files with it.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return name
+
+
 def job_output(spark: SparkSession, job: str, table: str) -> str:
-    return f"{output_dir(spark, job)}/{table}"
+    """Path for ``table`` inside a fresh run folder of ``job``."""
+    return f"{fresh_dir(spark, job)}/{table}"

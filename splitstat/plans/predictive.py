@@ -48,7 +48,8 @@ def predictive_table(spark: SparkSession, data_dir: str, replicates: int = DEFAU
 
 def predictive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: the predictive result table, written and read back."""
-    return write_table(predictive_table(spark, data_dir), job_output(spark, "predictive_report", "predictive"))
+    return write_table(predictive_table(spark, data_dir), job_output(spark, "predictive_report", "predictive"),
+                       publish_as="predictive_results")
 
 
 def baseline_validity(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES,

@@ -19,7 +19,7 @@ def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: the team-season table, written as files and read back."""
     stats = ops.team_season_stats(enriched_from(spark, data_dir))
-    return write_table(stats, job_output(spark, "team_season_stats", "team_season"))
+    return write_table(stats, job_output(spark, "team_season_stats", "team_season"), publish_as="team_season_stats")
 
 
 def keyed_record_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def stability_table(series: DataFrame, replicates: int = DEFAULT_REPLICATES,
 def stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: the stability result table, written and read back."""
     table = stability_table(series_from(spark, data_dir))
-    return write_table(table, job_output(spark, "stability_report", "stability"))
+    return write_table(table, job_output(spark, "stability_report", "stability"), publish_as="stability_results")
 
 
 def replayed_draw_stability(spark: SparkSession, data_dir: str) -> DataFrame:

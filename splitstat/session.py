@@ -13,9 +13,10 @@ OUTPUT_DIR_CONF = "splitstat.output.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor can reach.
-    Only when it is unset (a local session, as in tests) is a fresh local
-    folder created and registered as the checkpoint directory.
+    On a cluster this setting must point at storage every executor can reach,
+    and a session without it is refused.  Only a local session (as in tests)
+    with the setting unset gets a fresh local folder registered as its
+    checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -23,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on storage every executor can reach"
+        )
     local = tempfile.mkdtemp(prefix="splitstat-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

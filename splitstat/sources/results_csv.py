@@ -18,13 +18,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 def write_results_csv(df: DataFrame, path: str, parts: int | None = None) -> None:
     """Write a result table as CSV with a header line in every part file."""
     out = df.repartition(parts) if parts else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def merge_text_parts(spark: SparkSession, src: str, dst: str) -> None:
     """Concatenate the lines of every part file of ``src`` into ``dst``, the
     way a file-system merge does: header lines are carried along as text."""
-    spark.read.text(src).write.mode("overwrite").text(dst)
+    spark.read.text(src).write.mode("errorifexists").text(dst)
 
 
 def read_results_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,17 +35,20 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def write_upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Append one micro-batch of updated rows to an upsert log.
 
-    Each batch goes to its own ``batch_id=<n>`` folder with overwrite, so a
-    batch replayed after a failure replaces its earlier attempt instead of
-    adding rows twice.
+    Each attempt at a batch goes to its own new
+    ``batch_id=<n>/attempt=<id>`` folder.  A batch replayed after a failure
+    carries the same rows as its earlier attempt, so readers, which keep one
+    row per key from the latest batch, see it once; nothing is deleted or
+    overwritten.
     """
-    batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    attempt = "a" + uuid.uuid4().hex
+    batch.write.mode("errorifexists").parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_upserts(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """Current table of an upsert log: for each key, the row of its latest
     batch.  One aggregation, no window, so a hot key costs one group row."""
     log = spark.read.parquet(table_path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -34,6 +34,13 @@ def test_full_run_rejects_a_wrong_schema_before_writing(spark):
 def test_full_run_writes_six_tables_and_reruns_replace(spark, sf0001):
     out = tempfile.mkdtemp(prefix="fullrun-")
     first = {r.output_name: r.rows for r in run_all(spark, f"{sf0001}/plays.parquet", out).collect()}
+    first_files = set(spark.table("stability_results").inputFiles())
     second = {r.output_name: r.rows for r in run_all(spark, f"{sf0001}/plays.parquet", out).collect()}
+    second_files = set(spark.table("stability_results").inputFiles())
     assert first == second
     assert (first["stability"], first["predictive"], first["opponent_adjust"]) == (56, 16, 48)
+    # The tables now serve the second run; the first run's files are untouched.
+    assert first_files.isdisjoint(second_files)
+    assert spark.table("stability_results").count() == 56
+    assert spark.table("clean_plays").count() == first["clean"]
+    assert len(os.listdir(out)) == 2
