@@ -80,11 +80,11 @@ def predictive_r(pairs: DataFrame, metric_names: Sequence[str], ns: Sequence[int
 
 
 def predictive_report(pairs: DataFrame, metric_names: Sequence[str], ns: Sequence[int],
-                      replicates: int, seed: int) -> DataFrame:
+                      replicates: int, seed: int, draws: str = "hash") -> DataFrame:
     """Bootstrap means and intervals of both predictive correlations."""
     boot = bootstrap_pearson(
         pairs, ["metric", "n_games"], "early_value", ["late_wins", "late_point_diff"],
-        ["season", "team"], replicates, seed,
+        ["season", "team"], replicates, seed, draws,
     )
     grid = metric_grid(pairs.sparkSession, list(metric_names) + [BASELINE_METRIC], ns)
     return grid.join(boot, ["metric", "n_games"], "left").select(

@@ -41,9 +41,9 @@ def predictive_aligned_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictive_table(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES,
-                     seed: int = DEFAULT_SEED) -> DataFrame:
+                     seed: int = DEFAULT_SEED, draws: str = "hash") -> DataFrame:
     return ops.predictive_report(outcome_pairs_from(spark, data_dir), METRIC_NAMES, PREDICTIVE_WINDOWS,
-                                 replicates, seed)
+                                 replicates, seed, draws)
 
 
 def predictive_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,14 @@ def predictive_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        publish_as="predictive_results")
 
 
+def replayed_draw_predictive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: the predictive table with bootstrap picks replayed from a
+    ``java.util.Random`` seeded with 42 per (metric, N), over team-seasons in
+    (season, team) order; wins and point margin share the picks, as two
+    loops over the same pairs with the same seed would."""
+    return predictive_table(spark, data_dir, draws="sequence")
+
+
 def baseline_validity(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES,
                       seed: int = DEFAULT_SEED) -> DataFrame:
     pairs = outcome_pairs_from(spark, data_dir).where(F.col("metric") == BASELINE_METRIC)
