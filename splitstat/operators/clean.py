@@ -28,25 +28,25 @@ def _true(c: Column) -> Column:
 def cleaning_rules() -> list[tuple[str, str, Column]]:
     """The cleaning rules in order: (step name, rejection reason, keep-predicate).
 
-    Each predicate is null-safe (never null), and is meant to be applied
-    after all earlier ones.
+    A row passes a rule only where its predicate is true (null fails).  The
+    predicates are left plain, so that as a filter they reach the Parquet
+    scan; ``rejection_reason`` makes them null-safe itself.  Each is meant
+    to be applied after all earlier ones.
     """
     return [
-        ("regular_season", "not_regular_season", _true(F.col("season_type") == "REG")),
-        (
-            "present_keys",
-            "missing_key",
-            _true(present("posteam") & present("defteam") & present("epa")),
-        ),
-        ("pass_or_rush", "not_pass_or_rush", _true((as_int("pass") == 1) | (as_int("rush") == 1))),
-        ("week_cap", "after_week_16", _true(F.col("week") <= WEEK_CAP)),
+        ("regular_season", "not_regular_season", F.col("season_type") == "REG"),
+        ("present_keys", "missing_key", present("posteam") & present("defteam") & present("epa")),
+        ("pass_or_rush", "not_pass_or_rush", (as_int("pass") == 1) | (as_int("rush") == 1)),
+        ("week_cap", "after_week_16", F.col("week") <= WEEK_CAP),
         ("epa_parses", "bad_epa", as_double("epa").isNotNull()),
     ]
 
 
 def keep_predicate() -> Column:
-    keep = F.lit(True)
-    for _, _, rule in cleaning_rules():
+    """True for a row every rule keeps; false or null otherwise."""
+    rules = [rule for _, _, rule in cleaning_rules()]
+    keep = rules[0]
+    for rule in rules[1:]:
         keep = keep & rule
     return keep
 
@@ -55,7 +55,8 @@ def rejection_reason() -> Column:
     """First rule a raw row fails, or null for a row the cleaning keeps."""
     expr = None
     for _, reason, rule in cleaning_rules():
-        expr = F.when(~rule, F.lit(reason)) if expr is None else expr.when(~rule, F.lit(reason))
+        fails = ~_true(rule)
+        expr = F.when(fails, F.lit(reason)) if expr is None else expr.when(fails, F.lit(reason))
     return expr
 
 
@@ -110,7 +111,7 @@ def clean_funnel(raw: DataFrame) -> DataFrame:
     survived = [F.count(F.lit(1))]
     keep = F.lit(True)
     for _, _, rule in rules:
-        keep = keep & rule
+        keep = keep & _true(rule)
         survived.append(F.count(F.when(keep, 1)))
     counts = raw.agg(*[c.alias(f"c{i}") for i, c in enumerate(survived)])
     names = ["raw"] + [name for name, _, _ in rules]
