@@ -85,7 +85,9 @@ def _centred(pairs: DataFrame, group_cols: Sequence[str], x: str, ys: Sequence[s
     # Dense integer id per group: replicate aggregation keys on (id, b).
     stats = stats.withColumn("_g", F.row_number().over(Window.orderBy(*group_cols)))
     cx = F.col("_x") - F.col("_mx")
-    centred = p.join(F.broadcast(stats), list(group_cols)).select(
+    # One stats row per group: adaptive execution broadcasts it when its
+    # measured size is small and falls back to a shuffle join otherwise.
+    centred = p.join(stats, list(group_cols)).select(
         *group_cols, *keys, "_g", "_m", cx.alias("_x"), (cx * cx).alias("_xx"),
         *[
             c
