@@ -1,4 +1,4 @@
-"""Reference SQL of the cleaning jobs."""
+"""Independent SQL of the cleaning jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs.
+"""SQL building blocks shared by the independent SQL statements of the jobs.
 
 The statements are written for any engine with standard window functions
 over views named ``plays``, ``team_aliases`` and ``metric_labels``; they

@@ -1,4 +1,4 @@
-"""Reference SQL of the game jobs."""
+"""Independent SQL of the game jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the opponent-adjustment jobs, computed at play level."""
+"""Independent SQL of the opponent-adjustment jobs, computed at play level."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the predictive-validity jobs (exact statistics)."""
+"""Independent SQL of the predictive-validity jobs (exact statistics)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the profiling jobs."""
+"""Independent SQL of the profiling jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the split-half reliability jobs (exact statistics)."""
+"""Independent SQL of the split-half reliability jobs (exact statistics)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference statement."""
+"""Comparing a Spark result with an independent DuckDB statement."""
 
 from __future__ import annotations
 
