@@ -150,3 +150,47 @@ def split_half_r(series: DataFrame, metric_names: Sequence[str], ns: Sequence[in
     return grid.join(r, ["metric", "n_games"], "left").select(
         "metric", "n_games", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"), "r"
     )
+
+
+def early_value_correlations(pairs: DataFrame, metric_names: Sequence[str]) -> DataFrame:
+    """Pearson r between the early values of every two metrics, per N.
+
+    Early values are pivoted to one column per metric, one row per
+    (N, team-season), so each metric pair is a column pair of the same
+    row: one aggregation per N computes every pair, with no self-join.
+    Pairs are named in alphabetical order (``metric_a < metric_b``).
+    Returns n_games, metric_a, metric_b, pairs (team-seasons with both
+    values) and r.
+    """
+    names = sorted(metric_names)
+    wide = pairs.groupBy("n_games", "season", "team").pivot("metric", names).agg(F.max("early"))
+    combos = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    aggs = []
+    for k, (a, b) in enumerate(combos):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        n = F.count(F.when(both, 1))
+        aggs += [n.alias(f"_n{k}"), safe_pearson_agg(a, b, n).alias(f"_r{k}")]
+    per_n = wide.groupBy("n_games").agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
+            F.col(f"_n{k}").alias("pairs"), F.col(f"_r{k}").alias("r"),
+        )
+        for k, (a, b) in enumerate(combos)
+    ])
+    return per_n.select("n_games", F.inline(rows))
+
+
+def split_half_r_by_era(pairs: DataFrame, era_years: int) -> DataFrame:
+    """Exact split-half r per metric, N and era of ``era_years`` seasons.
+
+    Eras are aligned to multiples of ``era_years`` (with 5: 2000-2004,
+    2005-2009, ...), so adding seasons never moves earlier eras.
+    """
+    start = (F.floor(F.col("season") / F.lit(era_years)) * F.lit(era_years)).cast("int")
+    r = pearson_by_group(pairs.withColumn("era_start", start), ["metric", "n_games", "era_start"],
+                         "early", "late")
+    return r.select(
+        "metric", "n_games", "era_start", (F.col("era_start") + F.lit(era_years - 1)).alias("era_end"),
+        F.col("pairs").cast("long").alias("pairs"), "r",
+    )

@@ -21,12 +21,14 @@ from splitstat.operators.bootstrap import (
 )
 from splitstat.operators.sequence import matchup_totals, number_games, team_game_totals, team_games
 from splitstat.operators.series import (
+    early_value_correlations,
     metric_grid,
     metric_series,
     pearson_by_group,
     row_weighted_window_values,
     split_half_pairs as pairs_of,
     split_half_r as split_r_of,
+    split_half_r_by_era,
     window_values,
 )
 from splitstat.plans.io import enriched_from, job_output, read_metric_labels, read_team_aliases, write_table
@@ -143,6 +145,22 @@ def alias_merged_split_half_r(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_r_of(series, METRIC_NAMES, STABILITY_WINDOWS)
 
 
+def metric_intercorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: how strongly two metrics' early-window values move together
+    across team-seasons, per N.  Highly correlated metrics carry the same
+    information, so their reliabilities should not be read as independent
+    evidence."""
+    pairs = pairs_of(series_from(spark, data_dir), STABILITY_WINDOWS)
+    return early_value_correlations(pairs, METRIC_NAMES)
+
+
+def stability_by_era(spark: SparkSession, data_dir: str, era_years: int = 5) -> DataFrame:
+    """Query: exact split-half reliability per metric and N within each era
+    of ``era_years`` seasons, to see whether metric stability has changed
+    over time."""
+    return split_half_r_by_era(pairs_of(series_from(spark, data_dir), STABILITY_WINDOWS), era_years)
+
+
 def stabilization_point(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     return reports.stabilization_point(split_half_r(spark, data_dir), threshold)
 

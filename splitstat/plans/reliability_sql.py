@@ -76,3 +76,24 @@ __all__ = [
     "STABILIZATION_POINT_SQL",
     "TEAM_GAME_METRICS_SQL",
 ]
+
+METRIC_INTERCORRELATION_SQL = f"""WITH {ENRICHED_CTE}, {SERIES_CTE}, {windows_cte(1, 8)}, {pairs_cte()},
+{METRIC_NAMES_CTE},
+metric_pairs AS (
+  SELECT a.metric AS metric_a, b.metric AS metric_b FROM metric_names a JOIN metric_names b ON a.metric < b.metric
+),
+both_values AS (
+  SELECT p.n_games, p.metric AS metric_a, q.metric AS metric_b, p.early AS x, q.early AS y
+  FROM pairs p JOIN pairs q
+    ON p.n_games = q.n_games AND p.season = q.season AND p.team = q.team AND p.metric < q.metric
+)
+SELECT ns.n_games, mp.metric_a, mp.metric_b, coalesce(r.pairs, 0) AS pairs, r.r
+FROM ns CROSS JOIN metric_pairs mp
+LEFT JOIN (SELECT n_games, metric_a, metric_b, count(*) AS pairs, {pearson('x', 'y')} AS r
+           FROM both_values GROUP BY n_games, metric_a, metric_b) r
+  ON r.n_games = ns.n_games AND r.metric_a = mp.metric_a AND r.metric_b = mp.metric_b"""
+
+STABILITY_BY_ERA_SQL = f"""WITH {ENRICHED_CTE}, {SERIES_CTE}, {windows_cte(1, 8)}, {pairs_cte()}
+SELECT metric, n_games, CAST(floor(season / 5) * 5 AS INTEGER) AS era_start,
+  CAST(floor(season / 5) * 5 + 4 AS INTEGER) AS era_end, count(*) AS pairs, {pearson('early', 'late')} AS r
+FROM pairs GROUP BY metric, n_games, floor(season / 5)"""
