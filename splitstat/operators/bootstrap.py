@@ -82,8 +82,10 @@ def _centred(pairs: DataFrame, group_cols: Sequence[str], x: str, ys: Sequence[s
         *[F.avg(f"_y{i}").alias(f"_my{i}") for i in range(len(ys))],
         *[safe_pearson_agg("_x", f"_y{i}").alias(f"_r{i}") for i in range(len(ys))],
     )
-    # Dense integer id per group: replicate aggregation keys on (id, b).
-    stats = stats.withColumn("_g", F.row_number().over(Window.orderBy(*group_cols)))
+    # One key column per group, whatever the grouping columns: replicate
+    # aggregation keys on (group, b).  A struct keeps the key exact without
+    # numbering groups, which would need a window over all groups.
+    stats = stats.withColumn("_g", F.struct(*[F.col(c) for c in group_cols]))
     cx = F.col("_x") - F.col("_mx")
     # One stats row per group: adaptive execution broadcasts it when its
     # measured size is small and falls back to a shuffle join otherwise.
