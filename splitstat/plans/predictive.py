@@ -81,8 +81,21 @@ def rank_metrics_at_n(spark: SparkSession, data_dir: str, n_games: int = 6) -> D
     return reports.rank_metrics(split_half_r(spark, data_dir), predictive_r(spark, data_dir), n_games)
 
 
+QUADRANT_WINDOW = 6
+
+
 def quadrant_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.quadrant_table(stability_table(series_from(spark, data_dir)), predictive_table(spark, data_dir))
+    """Query: metrics placed by stability and predictive power at N=6.
+
+    Only that window size is bootstrapped.  A group's draws depend on the
+    seed and its size alone, so the values equal those of the full
+    stability and predictive tables at N=6.
+    """
+    ns = (QUADRANT_WINDOW,)
+    stability = stability_table(series_from(spark, data_dir), ns=ns)
+    pairs = outcome_pairs_from(spark, data_dir).where(F.col("n_games") == QUADRANT_WINDOW)
+    predictive = ops.predictive_report(pairs, METRIC_NAMES, ns, DEFAULT_REPLICATES, DEFAULT_SEED)
+    return reports.quadrant_table(stability, predictive, QUADRANT_WINDOW)
 
 
 def predictive_curves_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
