@@ -204,13 +204,44 @@ def mean_stddev_by_season(enriched: DataFrame, measures: Sequence[str] = DESCRIB
     )
 
 
+def _running_counts(counts: DataFrame) -> DataFrame:
+    """(measure, value, cnt, cum, n): running count of values up to and
+    including each distinct value of a measure, and the measure's total.
+
+    Computed in two levels so that no task holds all values of a measure:
+    the per-value counts are range-partitioned by (measure, value), so each
+    partition holds a contiguous run of values of similar size; partition
+    totals give running offsets over the small (measure, partition) table,
+    and each partition's own running count is added to its offset.  The
+    number of ranges follows ``spark.sql.shuffle.partitions``, which a
+    cluster sizes for its data.
+    """
+    spark = counts.sparkSession
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = counts.repartitionByRange(ranges, "measure", "value").withColumn(
+        "_range", F.spark_partition_id()
+    )
+    totals = ranged.groupBy("measure", "_range").agg(F.sum("cnt").alias("_total"))
+    before = Window.partitionBy("measure").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "measure", "_range",
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy("measure")).alias("n"),
+    )
+    within = Window.partitionBy("measure", "_range").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return ranged.join(offsets, ["measure", "_range"]).select(
+        "measure", "value", "cnt", (F.col("_offset") + F.sum("cnt").over(within)).alias("cum"), "n"
+    )
+
+
 def exact_quantiles(df: DataFrame, measures: Sequence[str], probs: dict[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position 1 + p(n-1).
 
-    Values are first counted per distinct value (a partial aggregation), then
-    a running count per measure locates the order statistics.  Memory is
-    bounded by the distinct values of a measure, and the window spills to
-    disk if needed.
+    Values are first counted per distinct value (a partial aggregation),
+    then a running count per measure (see ``_running_counts``) locates the
+    order statistics.
     """
     counts = (
         _long(df, measures, "double", name="measure")
@@ -218,12 +249,8 @@ def exact_quantiles(df: DataFrame, measures: Sequence[str], probs: dict[str, flo
         .groupBy("measure", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    running = Window.partitionBy("measure").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = counts.select("measure", "value", F.sum("cnt").over(running).alias("cum"),
-                        F.sum("cnt").over(Window.partitionBy("measure")).alias("n"))
-    aggs = [F.first("n").alias("n")]
+    cum = _running_counts(counts)
+    aggs = [F.max("n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
         lo = F.floor(pos)
@@ -231,7 +258,7 @@ def exact_quantiles(df: DataFrame, measures: Sequence[str], probs: dict[str, flo
         aggs += [
             F.min(F.when(F.col("cum") >= lo, F.col("value"))).alias(f"{name}__lo"),
             F.min(F.when(F.col("cum") >= hi, F.col("value"))).alias(f"{name}__hi"),
-            F.first(pos - lo).alias(f"{name}__frac"),
+            F.max(pos - lo).alias(f"{name}__frac"),
         ]
     picked = cum.groupBy("measure").agg(*aggs)
     out = picked.select(
