@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _RANDOM = np.random.default_rng(20240229)
 _BASE = 0x9E3779B97F4A7C15
@@ -118,3 +120,24 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         out += hashes[k : k + count] * ODD[k]
     return mix(out)
+
+
+def packed(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``row``, a struct of all columns but the text, and ``text``.  A kernel
+    then passes ``row`` on whatever columns a table has."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    return docs.select(F.struct(*rest).alias("row") if rest else F.struct(F.lit(None).alias("none")).alias("row"), text)
+
+
+def unpacked(found: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order and types; ``changed``
+    names those that come from another column or expression of ``found``."""
+    return found.select(*[
+        (F.expr(changed[c]) if c in changed else F.col("text") if c == "text" else F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c)
+        for c in docs.columns])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
