@@ -30,7 +30,7 @@ def _byte_values() -> np.ndarray:
     return _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 
 
-BYTE_VALUES = (_byte_values(), _byte_values())
+BYTE_VALUES = (_byte_values(), _byte_values(), _RANDOM.integers(1, 2**63, 256, dtype=np.uint64))
 ODD = _RANDOM.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -89,7 +89,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: int = 0) -> np.ndarray:
     """A 64-bit hash of each span's bytes with A-Z in lower case.  Spans are in
-    order and don't overlap.  ``kind`` 0 and 1 give two independent hashes."""
+    order and don't overlap.  ``kind`` 0 and 1 give two independent hashes;
+    kind 2 tells upper from lower case."""
     out = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
