@@ -171,6 +171,14 @@ def _across(members: DataFrame, found: DataFrame) -> DataFrame:
         F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
+def one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The document with the smallest id of each group, and all that are like
+    no other.  Of rows that repeat an id, one stays; rows without an id stay."""
+    gone = near_duplicates(docs, percent).where("doc_id != component_id").select("doc_id").distinct()
+    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the group of every document, and whether it stays as the one kept."""
     found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

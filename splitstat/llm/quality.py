@@ -123,6 +123,13 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFra
         "kept", F.expr(f"not (base_failed or {fails})")).drop("stratum", *RULES)
 
 
+def passing(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The documents that stay.  Rows that repeat an id, or have none, are
+    judged as one document, which stays if any of them does."""
+    good = judged(docs, labels, stratum).where("kept").select("doc_id").distinct()
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["doc_id"]), "left_semi").select(docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: measures and verdict of every document."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
