@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitstat.operators import clean as ops
 from splitstat.plans.io import enriched_from, job_output, publish, read_plays, write_table
-from splitstat.schema import CLEAN_COLUMNS, CLEAN_PLAYS, RAW_PLAYS
+from splitstat.functions.missing import present
+from splitstat.schema import CLEAN_COLUMNS, RAW_PLAYS
+from splitstat.session import fresh_dir
+
+log = logging.getLogger(__name__)
 
 
 class CleanTableError(RuntimeError):
@@ -15,10 +21,13 @@ class CleanTableError(RuntimeError):
 
 
 def verify_clean(clean: DataFrame) -> dict:
-    """Check the written clean table: no missing EPA or offence, and every row
-    a pass or a run.  Returns the verification counts."""
+    """Check the written clean table: no missing EPA, offence or defence, and
+    every row a pass or a run.  Returns the verification counts."""
     row = ops.clean_verification(clean).first().asDict()
-    bad = {k: row[k] for k in ("null_epa", "bad_posteam", "neither_pass_nor_rush") if row[k]}
+    play = F.coalesce((F.col("pass") == 1) | (F.col("rush") == 1), F.lit(False))
+    row |= clean.agg(F.count_if(~F.coalesce(present("defteam"), F.lit(False))).alias("bad_defteam"),
+                     F.count_if(~play).alias("no_play")).first().asDict()
+    bad = {k: row[k] for k in ("null_epa", "bad_posteam", "bad_defteam", "neither_pass_nor_rush", "no_play") if row[k]}
     if bad:
         raise CleanTableError(f"clean table fails verification: {bad}")
     return row
@@ -36,8 +45,11 @@ def write_clean_table(raw: DataFrame, path: str, publish_as: str | None = None)
 
 
 def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query: the clean play table, written as files and read back."""
+    """Query: the clean play table, written as files and read back.  The rows
+    left after each filter step are logged."""
     raw = read_plays(spark, data_dir)
+    for step in ops.clean_funnel(raw).collect():
+        log.info("%s: %d rows, %d dropped", step["step_name"], step["rows"], step["dropped"])
     return write_clean_table(raw, job_output(spark, "clean_plays", "clean"), publish_as="clean_plays")
 
 
@@ -59,25 +71,21 @@ def quarantine_rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: rejected feed rows with their reason, written as a table next to
     the clean table."""
     raw = read_plays(spark, data_dir)
-    base = "quarantine_rejected_plays"
-    write_clean_table(raw, job_output(spark, base, "clean"))
-    return write_table(ops.rejected_plays(raw), job_output(spark, base, "rejected"))
+    run = fresh_dir(spark, "quarantine_rejected_plays")
+    write_clean_table(raw, f"{run}/clean")
+    return write_table(ops.rejected_plays(raw), f"{run}/rejected")
 
 
 def describe_clean_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query: the clean table's columns as the catalog describes them."""
-    table = register_clean(spark, data_dir, "describe_clean_schema")
-    return ops.describe_columns(spark.table(table))
+    """Query: the clean table's columns, from the plan alone."""
+    return ops.describe_columns(ops.clean_plays(read_plays(spark, data_dir)))
 
 
 def register_clean(spark: SparkSession, data_dir: str, job: str, name: str = "clean_plays") -> str:
     """Write the clean table and declare a catalog table over the files."""
     path = job_output(spark, job, "clean")
     write_clean_table(read_plays(spark, data_dir), path)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN_PLAYS.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
-    return name
+    return publish(spark, name, path)
 
 
 def register_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Every intermediate table is written and the next step reads the written
 table, so each stage starts from stored data (short lineage, restartable
-stages) rather than recomputing from the feed.  The feed's schema is
-checked before anything is written, so a wrong input leaves no partial
-output.  Each run writes into its own new folder and, once every table is
-written, points the catalog tables at it, so a rerun replaces what the
-tables serve instead of appending to it, and a run that fails midway
-changes nothing the tables serve.
+stages) rather than recomputing from the feed.  The feed's schema and the
+catalog names are checked before anything is written, so a wrong input
+leaves no partial output.  Each run writes into its own new folder and, once
+every table is written, points the catalog tables at it one after another,
+so a rerun replaces what the tables serve instead of appending to it, and a
+run that fails while it computes changes nothing the tables serve.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from splitstat.operators.clean import clean_plays, enrich_plays
 from splitstat.operators.sequence import game_results, number_games, team_game_results, team_game_totals
 from splitstat.operators.series import metric_series
 from splitstat.plans.cleaning import check_raw_schema, verify_clean
-from splitstat.plans.io import job_output, publish, write_table
+from splitstat.plans.io import check_publishable, job_output, publish, write_table
 from splitstat.plans.opponent import opponent_adjust_table
 from splitstat.plans.reliability import METRIC_NAMES, stability_table
-from splitstat.sources.plays import table_path
+from splitstat.sources.plays import read_feed, table_path
 from splitstat.schema import RAW_PLAYS
 
 OUTPUTS = ["clean", "enriched", "team_season", "stability", "predictive", "opponent_adjust"]
@@ -46,8 +46,10 @@ def run_all(spark: SparkSession, plays_path: str, out_dir: str) -> DataFrame:
 
     Returns (output_name, rows) for the six written tables.
     """
-    check_raw_schema(spark.read.parquet(plays_path))
-    raw = spark.read.schema(RAW_PLAYS).parquet(plays_path)
+    raw = read_feed(spark, plays_path)
+    check_raw_schema(raw)
+    raw = raw.select(*RAW_PLAYS.fieldNames())
+    check_publishable(spark, list(PUBLISHED_NAMES.values()))
     run_dir = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     paths = {name: f"{run_dir}/{name}" for name in OUTPUTS}
 

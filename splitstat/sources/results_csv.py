@@ -22,9 +22,10 @@ def write_results_csv(df: DataFrame, path: str, parts: int | None = None) -> Non
 
 
 def merge_text_parts(spark: SparkSession, src: str, dst: str) -> None:
-    """Concatenate the lines of every part file of ``src`` into ``dst``, the
-    way a file-system merge does: header lines are carried along as text."""
-    spark.read.text(src).write.mode("errorifexists").text(dst)
+    """Concatenate the lines of every part file of ``src`` into one text file in
+    ``dst``, the way a file-system merge does: header lines are carried along
+    as text.  Meant for result tables of a few hundred rows."""
+    spark.read.text(src).coalesce(1).write.mode("errorifexists").text(dst)
 
 
 def read_results_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:

@@ -4,7 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from splitstat.operators.clean import clean_plays
+from splitstat.operators.reports import quadrant_table
 from splitstat.plans.full_run import run_all
+from splitstat.sources.plays import read_feed, read_plays
 from splitstat.sources.results_csv import merge_text_parts, read_results_csv, write_results_csv
 
 
@@ -44,3 +47,33 @@ def test_full_run_writes_six_tables_and_reruns_replace(spark, sf0001):
     assert spark.table("stability_results").count() == 56
     assert spark.table("clean_plays").count() == first["clean"]
     assert len(os.listdir(out)) == 2
+
+
+def test_publishing_leaves_other_tables_alone(spark, sf0001):
+    spark.sql("DROP TABLE IF EXISTS team_season_stats")
+    spark.range(7).write.saveAsTable("team_season_stats")
+    files = spark.table("team_season_stats").inputFiles()
+    with pytest.raises(ValueError, match="not published"):
+        run_all(spark, f"{sf0001}/plays.parquet", tempfile.mkdtemp(prefix="fullrun-"))
+    assert spark.table("team_season_stats").count() == 7 and spark.table("team_season_stats").inputFiles() == files
+    spark.sql("DROP TABLE team_season_stats")
+
+
+def test_csv_feed_is_read_by_column_name(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="csvfeed-")
+    raw = read_plays(spark, sf0001)
+    mixed = raw.select(F.lit("more").alias("extra"), *reversed(raw.columns))
+    mixed.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{base}/plays.csv")
+    clean = clean_plays(read_feed(spark, f"{base}/plays.csv"))
+    expected = clean_plays(raw)
+    assert clean.count() == expected.count() and clean.exceptAll(expected).count() == 0
+    mixed.drop("epa").write.option("header", True).csv(f"{base}/less.csv")
+    with pytest.raises(ValueError, match="epa"):
+        read_feed(spark, f"{base}/less.csv")
+
+
+def test_quadrants_keep_metrics_without_a_correlation(spark):
+    stability = spark.createDataFrame([("a", 6, 0.5), ("b", 6, None), ("c", 6, 0.1)], "metric string, n_games int, correlation double")
+    predictive = spark.createDataFrame([("a", 6, 0.4), ("b", 6, 0.1), ("c", 6, 0.2)], "metric string, n_games int, r_point_diff double")
+    found = {r.metric: r.quadrant for r in quadrant_table(stability, predictive).collect()}
+    assert found == {"a": "reliable & predictive", "b": "unreliable & weak", "c": "predictive but unstable"}
