@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitstat.functions.missing import MISSING_MARKERS
+from splitstat.session import materialize
 from splitstat.operators.clean import keep_predicate
 
 # Raw columns the record-count profile looks at.
@@ -214,13 +215,14 @@ def _running_counts(counts: DataFrame) -> DataFrame:
     totals give running offsets over the small (measure, partition) table,
     and each partition's own running count is added to its offset.  The
     number of ranges follows ``spark.sql.shuffle.partitions``, which a
-    cluster sizes for its data.
+    cluster sizes for its data.  The ranges are written once, because a
+    second range partitioning could draw other borders.
     """
     spark = counts.sparkSession
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = counts.repartitionByRange(ranges, "measure", "value").withColumn(
+    ranged = materialize(counts.repartitionByRange(ranges, "measure", "value").withColumn(
         "_range", F.spark_partition_id()
-    )
+    ), "ranged-counts")
     totals = ranged.groupBy("measure", "_range").agg(F.sum("cnt").alias("_total"))
     before = Window.partitionBy("measure").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -19,3 +19,13 @@ def test_exact_quantiles_match_numpy_with_ties_nulls_and_an_empty_measure(spark)
         for name, p in probs.items():
             assert got[measure][name] == pytest.approx(float(np.percentile(values, p * 100)), abs=1e-12)
     assert got["c"].n == 0 and got["c"].median is None
+
+
+def test_quantiles_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(20_000).selectExpr("cast((id * 7919) % 20011 as double) as v")
+    found = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        found.append(exact_quantiles(df, ["v"], {"median": 0.5}).first().median)
+    spark.conf.unset("spark.sql.exchange.reuse")
+    assert found[0] == found[1] == df.selectExpr("percentile(v, 0.5)").first()[0]
