@@ -37,9 +37,11 @@ def as_int(c: Column | str) -> Column:
 
 
 def as_double(c: Column | str) -> Column:
-    """Double value of decimal text; sentinels and unparseable text give null."""
+    """Double value of decimal text; sentinels, unparseable text and text that
+    reads "not a number" give null."""
     c = _col(c)
-    return F.when(present(c), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(present(c) & ~F.isnan(value), value)
 
 
 def normalize_code(c: Column | str) -> Column:

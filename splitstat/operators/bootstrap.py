@@ -69,9 +69,9 @@ def _centred(pairs: DataFrame, group_cols: Sequence[str], x: str, ys: Sequence[s
     The complete pairs are checkpointed once, so every branch below reads the
     stored pairs instead of recomputing them from the source.
     """
-    complete = F.col(x).isNotNull()
-    for y in ys:
-        complete = complete & F.col(y).isNotNull()
+    complete = F.lit(True)
+    for c in (x, *ys):
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     p = materialize(pairs.where(complete).select(
         *group_cols, *keys, F.col(x).cast("double").alias("_x"),
         *[F.col(y).cast("double").alias(f"_y{i}") for i, y in enumerate(ys)],

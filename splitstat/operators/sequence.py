@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitstat.functions.joins import with_group_values
 from splitstat.functions.missing import normalize_code
 from splitstat.metrics import DEFENCE, OFFENCE, MetricSpec, measure_column, play_filter
 
@@ -110,11 +111,13 @@ def number_games(games: DataFrame, partition: Sequence[str] = ("side", "season",
     """Add ``game_num``: dense rank of week within a team's season.
 
     Bye weeks leave no gap and games of one team in the same week share a
-    number.  The window runs over team games, not plays, so each partition
-    holds one team-season's games.
+    number.  The window runs over a season's distinct weeks, so it stays small
+    however many games a team plays.
     """
-    w = Window.partitionBy(*partition).orderBy("week")
-    return games.withColumn("game_num", F.dense_rank().over(w))
+    weeks = games.select(*partition, "week").distinct()
+    order = Window.partitionBy(*partition).orderBy("week")
+    numbers = weeks.withColumn("game_num", F.row_number().over(order))
+    return with_group_values(games, numbers, [*partition, "week"])
 
 
 def game_numbers(enriched: DataFrame) -> DataFrame:
@@ -200,8 +203,7 @@ def team_game_results(results: DataFrame, max_week: int | None = None) -> DataFr
             )
         ),
     )
-    w = Window.partitionBy("season", "team").orderBy("week")
-    return rows.withColumn("game_num", F.dense_rank().over(w))
+    return number_games(rows, ("season", "team"))
 
 
 def entity_season_probe(team_results: DataFrame, season: int, team: str) -> DataFrame:

@@ -136,6 +136,7 @@ def pearson_by_group(pairs: DataFrame, keys: Sequence[str], x: str, y: str, coun
                      r_name: str = "r") -> DataFrame:
     """Pair count and Pearson r per group (null below three pairs or for a
     zero standard deviation)."""
+    pairs = pairs.withColumns({c: F.nullif(F.col(c).cast("double"), F.lit(float("nan"))) for c in (x, y)})
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     n = F.count(F.when(both, 1))
     return pairs.groupBy(*keys).agg(n.alias(count_name), safe_pearson_agg(x, y, n).alias(r_name))
