@@ -31,8 +31,9 @@ LENGTH, ANCHOR, LONGEST_RUN = 50, 16, 64
 #: Anchors with more different runs than this are gathered by whole windows.
 HOT = 1000
 _BLOCK = 500_000
-# Document, mark of its text, start, windows, anchor, fingerprint in two parts.
-_RUN = ("i8", "u2", "u4", "u1", "u4", "u4", "u2")
+# Document, mark of its text, start, windows, anchor, fingerprint in two parts,
+# and a byte each for what stands left and right of the anchor.
+_RUN = ("i8", "u2", "u4", "u1", "u4", "u4", "u2", "u1", "u1")
 _REQUEST = ("u4", "u1", "u4", "u1")
 
 
@@ -51,12 +52,16 @@ def _unpack(parts: list[bytes], kinds: tuple[str, ...]) -> list[np.ndarray]:
 
 
 def runs(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, anchor and fingerprint of every run."""
+    """Start, number of windows, anchor, fingerprint and sides of every run.
+
+    Two equal windows agree on half of what they hold beside the anchor, at
+    its left or at its right.  The sides are hashes of these halves, from 1 to
+    255, or 0 if the anchor stands in the run more than once."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return (*np.zeros((2, 0), np.int64), *np.zeros((2, 0), np.uint64), *np.zeros((2, 0), np.uint8))
     up, down = powers(max(len(data) + 1, 1 << 16))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[2][data] * up[: len(data)], dtype=np.uint64)])
-    least = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(data) - ANCHOR + 1])
+    hashes = least = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(data) - ANCHOR + 1])
     width, step = LENGTH - ANCHOR + 1, 1
     while step < width:
         shift = min(step, width - step)
@@ -74,16 +79,36 @@ def runs(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.repeat(start, pieces) + LONGEST_RUN * ranges(np.zeros(len(start), np.int64), pieces)
     stop = np.minimum(np.repeat(stop, pieces), first + LONGEST_RUN)
     whole = mix((sums[stop + LENGTH - 1] - sums[first]) * down[first] + (stop - first).astype(np.uint64))
-    return first, stop - first, least[first], whole
+    anchor, n = least[first], stop - first
+    place, last = np.full(len(first), -1), np.full(len(first), -1)
+    for k in range(width + LONGEST_RUN - 1):
+        at = np.minimum(first + k, len(hashes) - 1)
+        here = (hashes[at] == anchor) & (k < n + width - 1)
+        place, last = np.where(here & (place < 0), at, place), np.where(here, at, last)
+    half = (width - 1) // 2
+    sides = []
+    for a in (np.maximum(place - half, 0), np.minimum(place + ANCHOR, len(data) - half)):
+        side = mix((sums[a + half] - sums[a]) * down[a]) % np.uint64(255) + np.uint64(1)
+        sides.append(np.where(place == last, side, 0).astype(np.uint8))
+    return first, n, anchor, whole, *sides
+
+
+def _several(doc: np.ndarray, *key: np.ndarray) -> np.ndarray:
+    """Which rows have a key that also occurs with another document."""
+    order = np.lexsort(key)
+    cuts = np.flatnonzero(_differs(*[k[order] for k in key]))
+    out = np.empty(len(doc), bool)
+    out[order] = np.repeat(np.minimum.reduceat(doc[order], cuts) < np.maximum.reduceat(doc[order], cuts), np.diff(np.append(cuts, len(doc))))
+    return out
 
 
 def _settled(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The runs in order of anchor, fingerprint and document, and which of them
     an earlier document holds."""
-    doc, _, _, _, anchor, high, low = columns
+    doc, _, _, _, anchor, high, low, *_ = columns
     order = np.lexsort((doc, low, high, anchor))
     columns = [c[order] for c in columns]
-    doc, _, _, _, anchor, high, low = columns
+    doc, _, _, _, anchor, high, low, *_ = columns
     new = _differs(anchor, high, low)
     return columns, doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
 
@@ -140,10 +165,10 @@ def _collected(buckets: int):
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, rows = utf8(batch.column("text"))
-            start, n, anchor, whole = runs(data, rows)
+            start, n, anchor, whole, *sides = runs(data, rows)
             row = np.searchsorted(rows, start, "right") - 1
             doc, mark = (batch.column(c).to_numpy()[row] for c in ("doc_id", "mark"))
-            columns, done = _settled([doc, mark, start - rows[row], n, anchor & np.uint64(2**32 - 1), whole >> np.uint64(32), whole & np.uint64(0xFFFF)])
+            columns, done = _settled([doc, mark, start - rows[row], n, anchor & np.uint64(2**32 - 1), whole >> np.uint64(32), whole & np.uint64(0xFFFF), *sides])
             doc, mark, start, n = columns[:4]
             yield _found(_span_rows(doc[done], mark[done], start[done], (start + n + LENGTH - 1)[done]))
             # Within a bucket, runs stay in text order, which packs well.
@@ -164,15 +189,16 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.compute.invert(full))
         parts += batch.column("data").filter(full).to_pylist()
     columns, done = _settled(_unpack(parts, _RUN))
-    doc, mark, start, n, anchor = columns[:5]
+    doc, mark, start, n = columns[:4]
     yield _found(_span_rows(doc[done], mark[done], start[done], start[done].astype(np.int64) + n[done] + LENGTH - 1))
-    doc, mark, start, n, anchor = (x[~done] for x in (doc, mark, start, n, anchor))
+    doc, mark, start, n, anchor, _, _, left, right = (x[~done] for x in columns)
     if len(doc):
         cuts = np.flatnonzero(_differs(anchor))
         size = np.diff(np.append(cuts, len(doc)))
-        several = np.repeat(np.minimum.reduceat(doc, cuts) < np.maximum.reduceat(doc, cuts), size)
+        unsure = np.repeat(np.minimum.reduceat(left, cuts) == 0, size)
+        open_ = _several(doc, anchor) & (unsure | _several(doc, left, anchor) | _several(doc, right, anchor))
         hot = np.repeat(size > HOT, size)
-        asked = _by_document(doc[several], mark[several], [x[several] for x in (start, n, anchor, hot)], _REQUEST)
+        asked = _by_document(doc[open_], mark[open_], [x[open_] for x in (start, n, anchor, hot)], _REQUEST)
         yield _found([(d, d, m, None, data) for d, m, data in asked])
 
 
