@@ -5,9 +5,10 @@ permutation of the shingles fills 128 bins with their smallest hashes; an
 empty bin borrows from another bin, chosen by a fixed random order of its own
 (optimal densification).  Four bins make a band, and documents that agree on
 a band are in one bucket.  A bucket proposes a star, each member with one
-hub, so pairs grow with the documents and not with their square.  Members
-that a star leaves apart are compared in later rounds, so that no link
-between different sets is lost.
+hub, so pairs grow with the documents and not with their square.  A second
+star joins most of those that the first leaves apart.  The rest meet only where
+their rarest shingles allow a link, so that no link between different sets is
+lost and a passage that many documents share makes no pairs of them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitstat.llm.components import components
@@ -85,6 +86,18 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed sets as lists of numbers, with their sizes."""
+    for batch in slices(batches, "shingles"):
+        sets = [_unpacked(s.as_buffer()).view(np.int64) for s in batch.column("shingles")]
+        yield pa.record_batch({
+            "id": batch.column("id"),
+            "component": batch.column("component"),
+            "n": pa.array([len(s) for s in sets], pa.int64()),
+            "shingles": pa.array(sets, pa.list_(pa.int64())),
+        })
+
+
 def _confirmed(percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,10 +149,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                        .mapInArrow(_packed_sets, "id long, shingles binary"), "sets")
     links = materialize(_links(stars, sets, percent), "near-links")
     found = components(links)
-    for pairs in (_restarred, _across):
-        more = _links(pairs(members, found), sets, percent)
-        links = materialize(links.union(more), "near-links")
-        found = components(links)
+    links = materialize(links.union(_links(_restarred(members, found), sets, percent)), "near-links")
+    found = components(links)
+    links = links.union(_links(_unlinked(members, found, sets, percent), sets, percent))
+    found = components(links)
     named = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sketches.join(named, "set_key", "left").select(
         F.col("id").alias("doc_id"), "n_shingles",
@@ -163,12 +176,32 @@ def _restarred(members: DataFrame, found: DataFrame) -> DataFrame:
         F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
-def _across(members: DataFrame, found: DataFrame) -> DataFrame:
-    """All that is still apart in a bucket, pair by pair across components."""
-    mixed = materialize(_mixed(members, found).select("band", "id", "component"), "apart")
-    other = mixed.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    return mixed.join(other, "band").where("component < other").select(
-        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+def _unlinked(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs across components that may still be linked, from the shingles alone.
+
+    Shingles have one order: those that a single component holds come first,
+    then the others by how many documents hold them.  What two documents share
+    lies behind their first common shingle, so a link needs enough of both sets
+    from there on.  A passage that many documents share comes last in their
+    sets, and brings together only those that have little else.
+    """
+    apart = _mixed(members, found).select("id", "component").distinct()
+    rows = materialize(sets.join(apart, "id").mapInArrow(_listed, "id long, component long, n long, shingles array<long>")
+                       .select("id", "component", "n", F.explode("shingles").alias("shingle")), "apart")
+    spread = rows.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low < high").select("shingle", "holders")
+    # How many shingles of the set are left from this one on, itself included.
+    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle"))
+    heads = materialize(rows.join(spread, "shingle").withColumn("left", left)
+                        .where(100 * F.col("left") >= percent * F.col("n")).drop("holders"), "heads")
+    small = heads.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
+    large = heads.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "left")])
+    return small.join(large, "shingle").where(
+        (F.col("component") != F.col("component_b"))
+        & (F.struct("n", "id") < F.struct("n_b", "id_b"))
+        & ((100 + percent) * F.least("left", "left_b") >= percent * (F.col("n") + F.col("n_b")))
+    ).select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
