@@ -100,13 +100,19 @@ def load_seasons(raw: DataFrame, path: str, seasons: list[int] | None = None) ->
     table stored by season at ``path``; other seasons stay untouched.
 
     Dynamic partition overwrite replaces exactly the partitions written, so
-    loading a season twice leaves the same table as loading it once.
+    loading a season twice leaves the same table as loading it once.  Each
+    season also gets one row of nulls, which replaces the old rows of a season
+    that has no clean row any more; ``read_seasonal_table`` leaves it out.
     """
     clean = ops.clean_plays(raw)
-    if seasons is not None:
+    if seasons is None:
+        loaded = raw.select("season").distinct()
+    else:
+        loaded = raw.sparkSession.createDataFrame([(int(s),) for s in seasons], "season int")
         clean = clean.where(F.col("season").isin([int(s) for s in seasons]))
     (
-        clean.write.mode("overwrite")
+        clean.unionByName(loaded, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season")
         .parquet(path)
@@ -114,7 +120,8 @@ def load_seasons(raw: DataFrame, path: str, seasons: list[int] | None = None) ->
 
 
 def read_seasonal_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    """The plays stored by ``load_seasons``; every clean play has an epa."""
+    return spark.read.parquet(path).where("epa is not null").select(*CLEAN_COLUMNS)
 
 
 def incremental_season_load(spark: SparkSession, data_dir: str) -> DataFrame:

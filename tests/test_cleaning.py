@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from rows import play, raw_df
 from splitstat.operators import clean as ops
 from splitstat.operators import profile
+from splitstat.plans import cleaning
 
 
 def edge_rows():
@@ -74,3 +75,10 @@ def test_keyed_count_equals_plain_count(spark):
     raw = raw_df(spark, edge_rows())
     got = {r.source: r.records for r in profile.keyed_record_count(raw).collect()}
     assert got == {"raw": raw.count(), "clean": ops.clean_plays(raw).count()}
+
+
+def test_reload_empties_a_season_without_clean_rows(spark, tmp_path):
+    path = str(tmp_path / "seasons")
+    cleaning.load_seasons(raw_df(spark, [play(play_id=1, season=2020), play(play_id=2, season=2021)]), path)
+    cleaning.load_seasons(raw_df(spark, [play(play_id=2, season=2021, epa="NA")]), path, [2021])
+    assert [r.season for r in cleaning.read_seasonal_table(spark, path).collect()] == [2020]
