@@ -61,3 +61,22 @@ def test_empty_table_and_null_id(spark):
     docs = spark.createDataFrame([(None, "a b c", None, None, None), (1, "a b c", None, None, None)], SCHEMA)
     assert near.near_duplicates(docs.limit(0)).count() == 0
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near.near_duplicates(docs).collect()) == [(0, 0), (1, 1)]
+
+
+def test_shared_passage_brings_only_likely_links_together(spark):
+    """One bucket holds texts that share half their words, and some that are
+    also like another: every link is proposed, and hardly anything else."""
+    import random
+
+    rng = random.Random(3)
+    passage = prose(rng, 60)
+    texts = [f"{passage} " + " ".join(f"own{i}w{k}" for k in range(60)) for i in range(60)]
+    texts += [" ".join(text.split()[cut:]) for cut, text in enumerate(texts[:20], 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    sets = docs.mapInArrow(near._packed_sets, "id long, shingles binary")
+    members = docs.selectExpr("1L AS band", "id", "0L AS hub")
+    alone = spark.createDataFrame([], "node long, component long")
+    found = {(r.a, r.b) for r in near._unlinked(members, alone, sets, 75).collect()}
+    every = [shingles(t) for t in texts]
+    links = {(a, b) for b in range(80) for a in range(b) if 100 * len(every[a] & every[b]) >= 75 * len(every[a] | every[b])}
+    assert len(links) >= 15 and links <= found and len(found) <= 2 * len(links)
