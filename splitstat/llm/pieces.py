@@ -44,6 +44,7 @@ class Pieces(NamedTuple):
     ids: np.ndarray
     first_byte: int
     runs: np.ndarray  # ids of the pieces of spaces only, the longest first
+    alone: np.ndarray  # whether a byte is a letter that no longer piece holds
 
 
 def _polynomial(data: np.ndarray) -> np.uint64:
@@ -81,8 +82,10 @@ def load_pieces(path: str) -> Pieces:
     made = np.array(made)[np.argsort(hashes[made])]
     lengths = np.array([*map(len, raw)])
     runs = sorted((i for i in plain if not text[i].strip(" ")), key=lambda i: -len(text[i]))
+    alone = np.arange(256) < 128
+    alone[[*b"".join(raw[i] for i in plain if len(text[i]) > 1)]] = False
     return Pieces(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(lengths) - lengths, hashes, lengths, order, left, right,
-                  hashes[made], made, model.piece_to_id("<0x00>"), np.array(runs))
+                  hashes[made], made, model.piece_to_id("<0x00>"), np.array(runs), alone)
 
 
 def _lookup(p: Pieces, hashes: np.ndarray) -> np.ndarray:
@@ -194,9 +197,9 @@ def encode(p: Pieces, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.insert(data, rows[full], 32)
     shift = np.concatenate([[0], np.cumsum(np.diff(rows) > 0)])
     rows = rows + shift
-    control = data < 32
-    cut = (data == 32) | control
-    cut[1:] |= control[:-1]
+    alone = p.alone[data]
+    cut = (data == 32) | alone
+    cut[1:] |= alone[:-1]
     cut[rows[:-1][full]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts

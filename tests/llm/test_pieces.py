@@ -22,6 +22,9 @@ def test_ids_match_the_library(model):
     texts += ["".join(rng.choice(" \n\tabeinorst.,TH12é▁€語😀-=") for _ in range(rng.randrange(60))) for _ in range(1500)]
     texts += ["".join(rng.choice(english) + rng.choice([" ", " ", "", "  "]) for _ in range(30)) for _ in range(300)]
     texts += [" " * n for n in range(70)] + ["a" * n for n in range(60)]
+    # Made-up source lines, with line ends of all kinds and other control characters.
+    code = ["one", ";", ")", "()", " {", "}", " */", '"', ",", ".", " ", "  ", "\r", "\r\n", "\n", "\t", *map(chr, range(1, 32)), "\x7f"]
+    texts += ["one;\r\ntwo", "\r" * 9] + ["".join(rng.choices(code, [4] * 16 + [1] * 32, k=rng.randrange(40))) for _ in range(1500)]
     p = pieces.load_pieces(model)
     ids, rows = pieces.encode(p, pa.array(texts, pa.string()))
     library = sentencepiece.SentencePieceProcessor(model_file=model)
