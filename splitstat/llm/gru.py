@@ -1,18 +1,25 @@
-"""A gated recurrent language model in numpy, over a few thousand symbols.
+"""A gated recurrent language model in numpy, over many thousand symbols.
 
 The output is factored: first a word's class, then, for frequent words, the
-word within its class.  Training runs back through a window of steps; the
-state is carried on from window to window.
+word within its class.  Both the number of classes and their sizes grow with
+the square root of the number of words.  Training runs back through a window
+of steps; the state is carried on from window to window.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 
 HIDDEN = 16
 CLASS = 32
 STREAMS, WINDOW = 256, 16
 _RATE = 0.01
+#: The rate of what belongs to one word, and the squared slopes it starts from,
+#: in units of one occurrence.  Rare words so keep what each occurrence taught.
+_OWN_RATE, _OWN_START = 0.1, {"E": 1e-3, "O": 1.0, "o": 1.0}
+_ROWS = 1 << 14
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -21,12 +28,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 class Model:
     """``counts`` holds a number for each symbol, in the order of classes.  The
-    first ``words`` symbols share classes of 32; each later one is a class of
-    its own.  Before training the model gives every symbol its share."""
+    first ``words`` symbols share classes of 32 or more; each later one is a
+    class of its own.  Before training the model gives every symbol its share."""
 
     def __init__(self, counts: np.ndarray, words: int, weights: np.ndarray | None = None):
         self.words, self.symbols = words, len(counts)
-        self.of = np.where(np.arange(self.symbols) < words, np.arange(self.symbols) // CLASS, np.arange(self.symbols) - words - (-words // CLASS)).astype(np.int16)
+        cuts = [0]
+        while cuts[-1] < words:
+            cuts.append(min(words, cuts[-1] + max(CLASS, 4 * isqrt(cuts[-1]))))
+        self.cuts = np.array(cuts)
+        self.of = np.searchsorted(np.append(self.cuts, np.arange(words + 1, self.symbols)), np.arange(self.symbols), "right") - 1
         shapes = {"E": (self.symbols + 1, 3 * HIDDEN), "U": (HIDDEN, 3 * HIDDEN), "W": (HIDDEN, int(self.of[-1]) + 1), "w": (int(self.of[-1]) + 1,),
                   "O": (words, HIDDEN), "o": (words,)}
         sizes = [int(np.prod(s)) for s in shapes.values()]
@@ -68,16 +79,17 @@ class Model:
         if slope is not None:
             shares /= total[:, None]
             shares[rows, classes] -= 1
+            shares /= len(targets)
             self.part(slope, "W")[:] += states.T @ shares
             self.part(slope, "w")[:] += shares.sum(axis=0)
             back = shares @ self.part(self.weights, "W").T
         order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(-(-self.words // CLASS) + 1))
+        cuts = np.searchsorted(classes[order], np.arange(len(self.cuts)))
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a == b:
                 continue
-            some, own = order[a:b], slice(k * CLASS, min(self.words, (k + 1) * CLASS))
-            within, near = targets[some] - k * CLASS, states[some]
+            some, own = order[a:b], slice(self.cuts[k], self.cuts[k + 1])
+            within, near = targets[some] - self.cuts[k], states[some]
             logits = near @ self.part(self.weights, "O")[own].T + self.part(self.weights, "o")[own]
             logits -= logits.max(axis=1, keepdims=True)
             shares = np.exp(logits)
@@ -86,15 +98,17 @@ class Model:
             if slope is not None:
                 shares /= total[:, None]
                 shares[rows[: b - a], within] -= 1
+                shares /= len(targets)
                 self.part(slope, "O")[own] += shares.T @ near
                 self.part(slope, "o")[own] += shares.sum(axis=0)
                 back[some] += shares @ self.part(self.weights, "O")[own]
         return found, back
 
-    def slopes(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def slopes(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray, slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
         """Slopes of the mean loss over a window (steps by streams), the state
-        after it, and the loss.  ``fresh`` marks the first word of a text."""
-        slope = np.zeros_like(self.weights)
+        after it, and the loss.  ``fresh`` marks the first word of a text;
+        ``slope`` can give zeros to write the slopes to."""
+        slope = np.zeros_like(self.weights) if slope is None else slope
         steps, kept = [], []
         for x, new in zip(inputs, fresh, strict=True):
             state = state * ~new[:, None]
@@ -119,7 +133,7 @@ class Model:
         order = np.argsort(inputs.ravel(), kind="stable")
         symbols, first = np.unique(inputs.ravel()[order], return_index=True)
         self.part(slope, "E")[symbols] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
-        return slope / targets.size, state, -float(found.mean())
+        return slope, state, -float(found.mean())
 
     def train(self, texts: np.ndarray, ends: np.ndarray) -> None:
         """One pass over texts laid end to end; ``ends`` holds where each ends."""
@@ -130,13 +144,33 @@ class Model:
         length = -(-len(texts) // streams)
         # The last stream is filled up with the first words again.
         table = np.arange(streams * length).reshape(streams, length).T % len(texts)
-        state, mean, square = np.zeros((streams, HIDDEN), np.float32), np.zeros_like(self.weights), np.zeros_like(self.weights)
+        state, slope, square = np.zeros((streams, HIDDEN), np.float32), np.zeros_like(self.weights), np.zeros_like(self.weights)
+        mean = {name: np.zeros(self.shapes[name], np.float32) for name in "UWw"}
+        for name, start in _OWN_START.items():
+            self.part(square, name)[:] = start
         for n, a in enumerate(range(0, length, WINDOW), 1):
             at = table[a : a + WINDOW]
-            slope, state, _ = self.slopes(inputs[at], texts[at], first[at], state)
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            self.weights -= _RATE * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-6)
+            _, state, _ = self.slopes(inputs[at], texts[at], first[at], state, slope)
+            for name, old in mean.items():
+                new, squares = self.part(slope, name), self.part(square, name)
+                old += 0.1 * (new - old)
+                squares += 0.01 * (new * new - squares)
+                self.part(self.weights, name)[:] -= _RATE * (old / (1 - 0.9**n)) / (np.sqrt(squares / (1 - 0.99**n)) + 1e-6)
+                new[:] = 0
+            # Of what belongs to single words, only the part in use has slopes.
+            used = np.unique(inputs[at])
+            self._learn_own("E", used, slope, square, at.size)
+            for k in np.unique(self.of[texts[at]]):
+                if k < len(self.cuts) - 1:
+                    for name in "Oo":
+                        self._learn_own(name, slice(self.cuts[k], self.cuts[k + 1]), slope, square, at.size)
+
+    def _learn_own(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, square: np.ndarray, tokens: int) -> None:
+        new = self.part(slope, name)[rows] * np.float32(tokens)
+        squares = self.part(square, name)[rows] + new * new
+        self.part(square, name)[rows] = squares
+        self.part(self.weights, name)[rows] -= np.float32(_OWN_RATE) * new / np.sqrt(squares)
+        self.part(slope, name)[rows] = 0
 
     def score(self, texts: np.ndarray, ends: np.ndarray, window: int = 64) -> np.ndarray:
         """The log probability of each whole text.  All texts advance together,
@@ -155,7 +189,9 @@ class Model:
                 states.append(state)
                 targets.append(last)
                 owner.append(np.arange(n))
-            total += np.bincount(np.concatenate(owner), self.output(np.concatenate(states), np.concatenate(targets))[0], len(total))
+            states, targets = np.concatenate(states), np.concatenate(targets)
+            found = [self.output(states[k : k + _ROWS], targets[k : k + _ROWS])[0] for k in range(0, len(targets), _ROWS)]
+            total += np.bincount(np.concatenate(owner), np.concatenate(found), len(total))
         out = np.empty(len(ends))
         out[order] = total
         return out

@@ -1,8 +1,9 @@
 """Log-likelihood of documents under a language model trained on the corpus.
 
 Words are counted over the whole training part.  The most frequent ones are
-symbols of a recurrent model; the others share a few symbols, and their
-chance within a symbol follows their counts.  Every training document is
+symbols of a recurrent model, and their number grows with the square root of
+the training tokens; the others share a few symbols, and their chance within a
+symbol follows their counts.  Every training document is
 learned from once: tasks train copies of the model on their documents, and
 copies are averaged after each round.  Counts of rare words never leave the
 executors; a join brings them to the documents.
@@ -11,6 +12,7 @@ executors; a join brings them to the documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -22,19 +24,26 @@ from splitstat.llm.gru import Model
 from splitstat.llm.text import slices, words
 from splitstat.session import materialize
 
-#: Words with a symbol of their own, words of the second symbol's rank or
-#: better, and the most words whose counts are sent to tasks.
-WORDS, MIDDLE, KNOWN = 1024, 10_000, 200_000
+#: The least number of words with a symbol of their own, that number over the
+#: square root of the training tokens, and how many times as many words have
+#: the first shared symbol's rank or better.
+WORDS, GROWTH, MIDDLE = 1024, 4, 10
+#: The most words whose counts are sent to tasks, for every hundred thousand
+#: words with a symbol of their own.
+KNOWN = 200_000
 END = 0
 #: Sixteenths of the documents up to which each round of training goes.
 ROUNDS = (0, 1, 4, 16)
 _TOKENS = 2_000_000
+#: Weights that are averaged together.
+_PART = 8192
 
 
 class Vocabulary(NamedTuple):
     hashes: np.ndarray  # sorted hashes of known words, the end of text among them
     counts: np.ndarray
     symbols: np.ndarray
+    own: int  # the first symbols, which are one word each
     inside: np.ndarray  # log10 of a word's share of its symbol
     totals: np.ndarray  # tokens of each symbol
     tokens: int
@@ -57,7 +66,9 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
     """The known words, and the count from which on a word is known."""
     grade = F.floor(F.log2("n") * 16)
     grades = sorted(counts.groupBy(grade.alias("grade")).agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.min("n").alias("least")).collect(), reverse=True)
-    least, words_left = 2**62, KNOWN
+    tokens, distinct = sum(g.n for g in grades), sum(g.words for g in grades)
+    own = max(WORDS, GROWTH * isqrt(tokens))
+    least, words_left = 2**62, KNOWN * -(-own // 100_000)
     for g in grades:
         words_left -= g.words
         if words_left < 0:
@@ -72,15 +83,14 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
     rank = np.arange(len(n))
     # The end of text needs a symbol of its own, however few the texts.
     end = int(np.flatnonzero(hashes == END)[0])
-    if end >= WORDS:
-        rank[[end, WORDS - 1]] = rank[[WORDS - 1, end]]
-    symbols = np.where(rank < WORDS, rank, np.where(rank < MIDDLE, WORDS, WORDS + 1))
-    tokens, distinct = sum(g.n for g in grades), sum(g.words for g in grades)
+    if end >= own:
+        rank[[end, own - 1]] = rank[[own - 1, end]]
+    symbols = np.where(rank < own, rank, np.where(rank < MIDDLE * own, own, own + 1))
     rare = tokens - int(n.sum())
-    totals = np.append(np.bincount(symbols, n, WORDS + 2), rare)
-    inside = np.where(rank < WORDS, 0, np.log10(np.maximum(n, 1) / np.maximum(totals[symbols], 1)))
+    totals = np.append(np.bincount(symbols, n, own + 2), rare)
+    inside = np.where(rank < own, 0, np.log10(np.maximum(n, 1) / np.maximum(totals[symbols], 1)))
     order = np.argsort(hashes.view(np.uint64))
-    return Vocabulary(hashes.view(np.uint64)[order], n[order], symbols[order], inside[order], totals, tokens, distinct,
+    return Vocabulary(hashes.view(np.uint64)[order], n[order], symbols[order], own, inside[order], totals, tokens, distinct,
                       rare + distinct - int((n > 0).sum()) + 1), least
 
 
@@ -100,7 +110,7 @@ def _symbols(v: Vocabulary):
                 "key": batch.column("key"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(rows),
                 "n_known": total(count > 0).astype(np.int64), "seen": total(np.where(known, np.log10(count + 1), 0)), "inside": total(np.where(known, v.inside[place], 0)),
                 "rare": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found[rare].view(np.int64))),
-                "symbols": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(np.where(known, v.symbols[place], WORDS + 2).astype(np.int16)))})
+                "symbols": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(np.where(known, v.symbols[place], v.own + 2).astype(np.int32)))})
 
     return encode
 
@@ -118,26 +128,35 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             start = stop
 
 
+def _mean(copies: pa.Table) -> pa.Table:
+    """The mean change of one part of the weights, by the tokens learned from."""
+    tokens, total = copies["tokens"].to_numpy(), 0
+    for n, change in zip(tokens, copies["change"], strict=True):
+        total = total + n * np.frombuffer(change.as_buffer(), np.float16)
+    return pa.table({"part": copies["part"][:1], "change": pa.array([(total / tokens.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+
 def trained(known: DataFrame, v: Vocabulary) -> np.ndarray:
     """The model's weights after one pass over the training documents."""
-    weights = Model(v.totals, WORDS).weights
+    weights = Model(v.totals, v.own).weights
     for low, high in zip(ROUNDS[:-1], ROUNDS[1:], strict=True):
 
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            model, tokens = Model(v.totals, WORDS, start), 0
+            model, tokens = Model(v.totals, v.own, start), 0
             for _, texts, ends in _texts(batches):
                 model.train(texts, ends)
                 tokens += len(texts)
             if tokens:
-                yield pa.record_batch({"tokens": [float(tokens)], "weights": pa.array([model.weights], pa.list_(pa.float32()))})
+                change = (model.weights - start).astype(np.float16)
+                parts = [change[a : a + _PART].tobytes() for a in range(0, len(change), _PART)]
+                yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()), "tokens": np.full(len(parts), float(tokens)), "change": pa.array(parts, pa.binary())})
 
         part = F.pmod(F.xxhash64("key"), F.lit(ROUNDS[-1]))
-        copies = known.where(~F.col("held_out") & (part >= low) & (part < high)).select("symbols").mapInArrow(learn, "tokens double, weights array<float>")
-        mean = copies.select("tokens", F.posexplode("weights").alias("place", "weight")).groupBy("place").agg(
-            (F.sum(F.col("tokens") * F.col("weight")) / F.sum("tokens")).alias("weight")).toArrow()
-        if mean.num_rows:
-            weights = weights.copy()
-            weights[mean["place"].to_numpy()] = mean["weight"].to_numpy()
+        copies = known.where(~F.col("held_out") & (part >= low) & (part < high)).select("symbols").mapInArrow(learn, "part int, tokens double, change binary")
+        mean = copies.groupBy("part").applyInArrow(_mean, "part int, change binary").toArrow()
+        weights = weights.copy()
+        for part, change in zip(mean["part"].to_pylist(), mean["change"], strict=True):
+            weights[part * _PART : (part + 1) * _PART] += np.frombuffer(change.as_buffer(), np.float32)
     return weights
 
 
@@ -154,11 +173,11 @@ def scored(docs: DataFrame, held_out) -> DataFrame:
     counts = materialize(word_counts(docs.where(~F.col("held_out"))), "word-counts")
     v, least = vocabulary(counts)
     known = materialize(docs.withColumn("key", F.monotonically_increasing_id()).mapInArrow(
-        _symbols(v), "key long, doc_id long, held_out boolean, n_tokens long, n_known long, seen double, inside double, rare array<long>, symbols array<short>"), "word-symbols")
+        _symbols(v), "key long, doc_id long, held_out boolean, n_tokens long, n_known long, seen double, inside double, rare array<long>, symbols array<int>"), "word-symbols")
     weights = trained(known, v)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(v.totals, WORDS, weights)
+        model = Model(v.totals, v.own, weights)
         for batch, texts, ends in _texts(batches):
             yield pa.record_batch({"row": batch.column("row"), "found": model.score(texts, ends) / np.log(10)})
 

@@ -33,6 +33,14 @@ def test_base_score_matches_plain_python(spark, monkeypatch, known):
     assert all(r.held_out == out[r.doc_id] and r.train_tokens == total and r.score < 0 for r in found)
 
 
+def test_more_training_text_tells_more_words_apart(spark):
+    own = []
+    for n in (10, 100, 1000):
+        v, _ = language_model.vocabulary(spark.range(1, 40_001).selectExpr("id AS word", f"{n}L AS n"))
+        own.append(int((np.bincount(v.symbols) == 1).sum()))
+    assert 2000 < own[0] < own[1] / 3 < own[2] / 9
+
+
 def test_empty_table(spark):
     assert language_model.scored(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
 
@@ -59,6 +67,13 @@ def test_held_out_texts_are_likelier_than_by_counts(spark, sf001):
     assert rows[0] > rows[1] + 0.05 * rows[2]
 
 
+def test_shares_of_many_words_sum_to_one():
+    model = Model(np.arange(3000, 0, -1), 2998)
+    model.train(np.random.default_rng(3).integers(0, 3000, 5000), np.array([2000, 5000]))
+    one = model.score(np.arange(3000), np.arange(1, 3001))
+    assert np.exp(one).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_shares_sum_to_one():
     model = Model(np.arange(1, 44), 40)
     model.weights += np.random.default_rng(1).normal(0, 0.1, len(model.weights)).astype(np.float32)
