@@ -18,7 +18,7 @@ from splitstat.llm.text import SPACE, ranges, span_hashes, spans, utf8
 #: How word tokenizers of this family cut text.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: A worker forgets its pieces when it knows more than this.
-KNOWN_PIECES = 3_000_000
+KNOWN_PIECES = 2_000_000
 
 # Kinds of bytes: 0 within characters beyond ASCII, 1 letters, 2 digits, 3 others.
 _KIND = np.full(256, 3, np.uint8)
@@ -48,7 +48,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes in order, and which entry of ``ends`` each has.
+        self.known, self.which = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64)
 
     def _pieces(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,15 +75,19 @@ class Encoder:
         hashes[np.searchsorted(starts, np.array(inside, np.int64), "right") - 1] ^= np.uint64(1)
         return starts, ends, hashes
 
-    def _learn(self, pieces: list[str], hashes: list[int]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
         found = [e.ids for e in self.own.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.known.update(zip(hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(found)), strict=True))
         ends = self.ends[-1] + np.cumsum([len(ids) for ids in found])
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), ends[-1]), np.uint32)])
         self.ids[self.ends[-1] : ends[-1]] = [i for ids in found for i in ids]
         self.ends = np.concatenate([self.ends, ends])
 
+    def _entries(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``hashes`` are, or belong, among the known ones, and which are known."""
+        at = np.searchsorted(self.known, hashes)
+        return at, np.append(self.known, np.uint64(0))[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, one after another, and the n + 1 offsets of the
         rows among them.  A null row has none."""
@@ -93,12 +98,15 @@ class Encoder:
         if len(self.known) > KNOWN_PIECES:
             self._forget()
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            self._learn([data[starts[i] : ends[i]].tobytes().decode() for i in first[some]], [keys[k] for k in some])
-        own = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
+        at, met = self._entries(distinct)
+        new = first[~met]
+        if len(new):
+            entries = np.arange(len(new), dtype=np.int32) + np.int32(len(self.ends) - 1)
+            for k in range(0, len(new), 10_000):
+                self._learn([data[starts[i] : ends[i]].tobytes().decode() for i in new[k : k + 10_000]])
+            self.known, self.which = np.insert(self.known, at[~met], distinct[~met]), np.insert(self.which, at[~met], entries)
+            at = self._entries(distinct)[0]
+        own = self.which[at][which]
         begin, lengths = self.ends[own], self.ends[own + 1] - self.ends[own]
         totals = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[ranges(begin, lengths)], totals[np.searchsorted(starts, rows)]
