@@ -12,6 +12,7 @@ from splitstat.plans.io import enriched_from, job_output, publish, read_plays, w
 from splitstat.functions.missing import present
 from splitstat.schema import CLEAN_COLUMNS, RAW_PLAYS
 from splitstat.session import fresh_dir
+from splitstat.sources.plays_csv import read_plays_csv
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,14 @@ def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clean_table(raw, job_output(spark, "clean_plays", "clean"), publish_as="clean_plays")
 
 
+def clean_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The clean play table from headed CSV files at ``path``, written as files and
+    read back.  A file that lacks a needed column stops the job before it writes
+    anything, and the catalog table keeps serving the earlier output."""
+    raw = read_plays_csv(spark, path, [*CLEAN_COLUMNS, "season_type"])
+    return write_clean_table(raw, job_output(spark, "clean_csv_feed", "clean"), publish_as="clean_plays")
+
+
 def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: the enriched play table, written as files and read back."""
     return write_table(enriched_from(spark, data_dir), job_output(spark, "enrich_plays", "enriched"),

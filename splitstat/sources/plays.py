@@ -14,6 +14,7 @@ from splitstat.schema import (
     TEAM_ALIASES,
     TEXT_COLUMNS,
 )
+from splitstat.sources.plays_csv import read_plays_csv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,20 +30,6 @@ def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_PLAYS).parquet(table_path(data_dir, "plays"))
 
 
-def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw plays from header-bearing CSV, with the same declared schema.
-
-    Columns are found by their name in the header, in any order; others are
-    ignored and a missing one is an error.  Flags and decimals stay text so
-    that ``NA`` can be told apart from a number before casting.
-    """
-    lines = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    missing = [f.name for f in RAW_PLAYS.fields if f.name not in lines.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    return lines.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in RAW_PLAYS.fields])
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw plays from a CSV or Parquet path, told apart by its ending."""
     if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
