@@ -281,8 +281,7 @@ def _summarise(reps: DataFrame, names: Sequence[str]) -> DataFrame:
     out = []
     for i, name in enumerate(names):
         k = F.size(F.col(f"_sorted{i}"))
-        lo = F.try_element_at(F.col(f"_sorted{i}"), (F.floor(k * LOWER_Q) + 1).cast("int"))
-        hi = F.try_element_at(F.col(f"_sorted{i}"), (F.floor(k * UPPER_Q) + 1).cast("int"))
+        lo, hi = (order_statistic(F.col(f"_sorted{i}"), q) for q in (LOWER_Q, UPPER_Q))
         out += [
             F.col(f"_mean{i}").alias(f"{name}boot_mean"),
             F.when(k > 0, lo).alias(f"{name}ci_lower"),
@@ -296,6 +295,34 @@ def _prefixes(ys: Sequence[str]) -> list[str]:
     return [""] if len(ys) == 1 else [f"{y}_" for y in ys]
 
 
+def replicate_correlations(
+    pairs: DataFrame, group_cols: Sequence[str], x: str, ys: Sequence[str], order_cols: Sequence[str],
+    replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, draws: str = "hash",
+) -> tuple[DataFrame, DataFrame]:
+    """What ``bootstrap_pearson`` sums up: per group its columns, ``_g``, size
+    ``_m`` and exact ``_r0``, ``_r1``, ... for each y; and per group ``_g`` and
+    replicate the same correlations, all from one set of draws."""
+    centred, stats = _centred(pairs, group_cols, x, ys, order_cols)
+    indexed = index_pairs(centred, group_cols, order_cols)
+    parts = _partitions(pairs)
+    sizes = stats.select("_m").distinct()
+    if draws == "sequence":
+        weights = sequence_draws(sizes.withColumn("_k", F.col("_m")), replicates, seed, parts)
+        enough = F.col("_sw") >= MIN_PAIRS
+    else:
+        weights = draw_weights(sizes, replicates, seed, parts)
+        enough = F.col("_nd") >= MIN_PAIRS
+    values = ["_x", "_xx", *[f"_{k}{i}" for i in range(len(ys)) for k in ("y", "yy", "xy")]]
+    slim = indexed.select("_g", "_m", "_i", *values).repartition(parts, "_m", "_i")
+    weighted = slim.join(weights, ["_m", "_i"])
+    return stats, _replicate_r(_replicate_moments(weighted, len(ys), F.col("_w")), len(ys), enough)
+
+
+def order_statistic(values: Column, share: float) -> Column:
+    """The value at ``floor(share * k)``, from 0, of k sorted values."""
+    return F.try_element_at(values, (F.floor(F.size(values) * share) + 1).cast("int"))
+
+
 def bootstrap_pearson(
     pairs: DataFrame,
     group_cols: Sequence[str],
@@ -322,21 +349,7 @@ def bootstrap_pearson(
     if draws not in ("hash", "sequence"):
         raise ValueError(f"unknown draws: {draws}")
     ys = [ys] if isinstance(ys, str) else list(ys)
-    centred, stats = _centred(pairs, group_cols, x, ys, order_cols)
-    indexed = index_pairs(centred, group_cols, order_cols)
-    parts = _partitions(pairs)
-    sizes = stats.select("_m").distinct()
-    if draws == "sequence":
-        weights = sequence_draws(sizes.withColumn("_k", F.col("_m")), replicates, seed, parts)
-        enough = F.col("_sw") >= MIN_PAIRS
-    else:
-        weights = draw_weights(sizes, replicates, seed, parts)
-        enough = F.col("_nd") >= MIN_PAIRS
-    values = ["_x", "_xx", *[f"_{k}{i}" for i in range(len(ys)) for k in ("y", "yy", "xy")]]
-    slim = indexed.select("_g", "_m", "_i", *values).repartition(parts, "_g", "_i")
-    weighted = slim.join(weights, ["_m", "_i"])
-    moments = _replicate_moments(weighted, len(ys), F.col("_w"))
-    reps = _replicate_r(moments, len(ys), enough)
+    stats, reps = replicate_correlations(pairs, group_cols, x, ys, order_cols, replicates, seed, draws)
     names = _prefixes(ys)
     summary = _summarise(reps, names)
     exact = stats.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitstat.metrics import BASELINE_METRIC, LAST_GAME
-from splitstat.operators.bootstrap import bootstrap_pearson
+from splitstat.operators.bootstrap import LOWER_Q, UPPER_Q, bootstrap_pearson, order_statistic, replicate_correlations
 from splitstat.operators.series import metric_grid, pearson_by_group, window_values
 
 PAIR_KEYS = ["metric", "n_games", "season", "team"]
@@ -79,6 +79,31 @@ def predictive_r(pairs: DataFrame, metric_names: Sequence[str], ns: Sequence[int
     )
 
 
+def difference_from_baseline(pairs: DataFrame, metric_names: Sequence[str], ns: Sequence[int],
+                             replicates: int, seed: int) -> DataFrame:
+    """How much better than the baseline each metric foretells the late margin.
+
+    Both correlations are taken over the team-seasons that have both early values
+    and from the same resamples of them, so what moves both cancels out.  The
+    metric's correlation counts without its sign.
+    """
+    early = pairs.select("n_games", "season", "team", "late_point_diff", "metric", "early_value")
+    baseline = early.where(F.col("metric") == BASELINE_METRIC).select("n_games", "season", "team", F.col("early_value").alias("baseline"))
+    both = early.where(F.col("metric") != BASELINE_METRIC).join(baseline, ["n_games", "season", "team"])
+    exact, drawn = replicate_correlations(both, ["metric", "n_games"], "late_point_diff", ["early_value", "baseline"],
+                                          ["season", "team"], replicates, seed)
+    diff = F.abs("_r0") - F.col("_r1")
+    spread = drawn.groupBy("_g").agg(F.array_sort(F.collect_list(diff)).alias("_diffs"), F.avg((diff > 0).cast("double")).alias("share_better"))
+    grid = metric_grid(pairs.sparkSession, metric_names, ns)
+    known = F.col("_r0").isNotNull() & F.col("_r1").isNotNull()
+    return grid.join(exact.join(spread, "_g", "left"), ["metric", "n_games"], "left").select(
+        "metric", "n_games", F.coalesce("_m", F.lit(0)).cast("long").alias("team_seasons"),
+        F.when(known, F.abs("_r0")).alias("r_metric"), F.when(known, F.col("_r1")).alias("r_baseline"), diff.alias("diff"),
+        *[F.when(known, v).alias(name) for name, v in (
+            ("ci_lower", order_statistic(F.col("_diffs"), LOWER_Q)), ("ci_upper", order_statistic(F.col("_diffs"), UPPER_Q)),
+            ("share_better", F.col("share_better")))])
+
+
 def predictive_report(pairs: DataFrame, metric_names: Sequence[str], ns: Sequence[int],
                       replicates: int, seed: int, draws: str = "hash") -> DataFrame:
     """Bootstrap means and intervals of both predictive correlations."""

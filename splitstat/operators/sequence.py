@@ -12,6 +12,7 @@ and opponent qualities are all derived from this small table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ TEAM_GAME_KEYS = ["side", "season", "team", "game_id", "week"]
 
 
 def combo_key(m: MetricSpec) -> str:
-    """Name of the (qualifying plays, measure) combination of a metric."""
-    return f"{m.plays}_{m.measure}"
+    """Name of the (qualifying plays, measure) combination of a metric.  An SQL
+    condition is named by its digest, so that the name can be used for columns."""
+    plays = m.plays if m.plays.isidentifier() else md5(m.plays.encode()).hexdigest()
+    return f"{plays}_{m.measure}"
 
 
 def combos(metrics: Sequence[MetricSpec]) -> list[tuple[str, str, str]]:
@@ -88,12 +91,7 @@ def team_game_totals(enriched: DataFrame, metrics: Sequence[MetricSpec]) -> Data
                 F.struct(F.lit(DEFENCE).alias("side"), F.col("defteam").alias("team")),
             )
         ),
-        "pass",
-        "rush",
-        "epa",
-        "success",
-        "interception",
-        "fumble_lost",
+        *[c for c in enriched.columns if c not in MATCHUP_KEYS],
     )
     aggs = []
     for key, plays, measure in combos(metrics):

@@ -94,6 +94,18 @@ def window_values(
     return out.drop(*lead)
 
 
+def consecutive_seasons(series: DataFrame, last_game: int = LAST_GAME) -> DataFrame:
+    """(metric, team, season, first, second): a team's mean game values in a
+    season and the next one.  A season without the next gives no row."""
+    own = series.where(F.col("game_num") <= last_game).groupBy("metric", "team", "season").agg(F.avg("metric_value").alias("value"))
+    # Each value is a first and a second one, so the pairs need no join.
+    none = F.lit(None).cast("double")
+    ends = F.array(F.struct("season", F.col("value").alias("first"), none.alias("second")),
+                   F.struct((F.col("season") - 1).alias("season"), none.alias("first"), F.col("value").alias("second")))
+    return own.select("metric", "team", F.inline(ends)).groupBy("metric", "team", "season").agg(
+        F.max("first").alias("first"), F.max("second").alias("second")).dropna()
+
+
 def row_weighted_window_values(
     series: DataFrame, keys: Sequence[str], ns: Sequence[int], last_game: int = LAST_GAME
 ) -> DataFrame:

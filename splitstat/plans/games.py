@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitstat.operators import aliases as alias_ops
 from splitstat.operators import sequence as ops
+from splitstat.operators.calibration import calibration
 from splitstat.plans.io import enriched_from, read_plays, read_team_aliases
 
 # Team-season shown by the spot check when no other is asked for.
@@ -35,5 +36,12 @@ def entity_season_probe(spark: SparkSession, data_dir: str, season: int = PROBE_
     return ops.entity_season_probe(results, season, team)
 
 
+def win_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: how often the team with the ball won, for each level of the chance
+    that the feed's two columns gave it."""
+    results = ops.team_game_results(ops.game_results(read_plays(spark, data_dir)))
+    return calibration(enriched_from(spark, data_dir), results, ["wp", "vegas_wp"])
+
+
 def apply_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return alias_ops.apply_team_aliases(enriched_from(spark, data_dir), read_team_aliases(spark, data_dir))

@@ -36,3 +36,18 @@ mapped AS (
 )
 SELECT season, team_code, side, count(*) AS plays, count(DISTINCT source_code) AS source_codes
 FROM mapped GROUP BY season, team_code, side"""
+
+WIN_PROBABILITY_CALIBRATION_SQL = f"""WITH {ENRICHED_CTE}, {GAME_RESULTS_CTE}, {team_results_cte()},
+stated AS (
+  SELECT 'wp' AS model, game_id, posteam, wp AS value FROM enriched
+  UNION ALL SELECT 'vegas_wp', game_id, posteam, vegas_wp FROM enriched
+),
+binned AS (
+  SELECT s.model, s.game_id, s.value, r.win,
+    (SELECT count(*) FROM (VALUES (0.1::DOUBLE), (0.2), (0.3), (0.4), (0.5), (0.6), (0.7), (0.8), (0.9)) AS b(border) WHERE s.value >= b.border) AS bin
+  FROM stated s JOIN team_results r ON r.game_id = s.game_id AND r.team = s.posteam
+  WHERE s.value BETWEEN 0 AND 1
+)
+SELECT model, CAST(bin AS INTEGER) AS bin, count(*) AS plays, count(DISTINCT game_id) AS games, avg(value) AS mean_stated,
+  avg(win) AS win_rate, avg(win) - avg(value) AS gap, avg((value - win) * (value - win)) AS brier
+FROM binned GROUP BY model, bin"""

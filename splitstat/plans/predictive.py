@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from splitstat.metrics import BASELINE_METRIC, LAST_GAME, PREDICTIVE_WINDOWS, ST
 from splitstat.operators import predictive as ops
 from splitstat.operators import reports
 from splitstat.operators.bootstrap import DEFAULT_REPLICATES, DEFAULT_SEED
+from splitstat.operators.forecast import leave_one_out, root_mean_squared_errors
 from splitstat.operators.sequence import game_results, team_game_results
 from splitstat.plans.io import job_output, read_metric_labels, read_plays, write_table
 from splitstat.plans.reliability import METRIC_NAMES, series_from, split_half_r, stability_table
+from splitstat.session import materialize
+
+log = logging.getLogger(__name__)
 
 WEEK_CAP = 16
 
@@ -81,6 +87,27 @@ def rank_metrics_at_n(spark: SparkSession, data_dir: str, n_games: int = 6) -> D
     return reports.rank_metrics(split_half_r(spark, data_dir), predictive_r(spark, data_dir), n_games)
 
 
+def baseline_difference_test(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES,
+                             seed: int = DEFAULT_SEED) -> DataFrame:
+    """Query: whether any metric foretells the later margin better than the early
+    margin does, with an interval for the difference."""
+    return ops.difference_from_baseline(outcome_pairs_from(spark, data_dir), METRIC_NAMES, PREDICTIVE_WINDOWS, replicates, seed)
+
+
+def rest_of_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: each team's remaining margin as forecast from its early metrics and
+    early margin, and from the early margin alone, by models that never saw the
+    season.  The errors of both are logged."""
+    predictors = [*METRIC_NAMES, BASELINE_METRIC]
+    wide = outcome_pairs_from(spark, data_dir).groupBy("n_games", "season", "team", "late_point_diff").pivot("metric", predictors).agg(F.max("early_value"))
+    models = {"predicted": predictors, "base_predicted": [BASELINE_METRIC]}
+    found = materialize(leave_one_out(wide, "n_games", "season", predictors, "late_point_diff", models).select(
+        "n_games", "season", "team", F.col("late_point_diff").alias("actual"), *models, "train_rows"), "forecasts")
+    for row in root_mean_squared_errors(found, "n_games", "actual", list(models)).orderBy("n_games").collect():
+        log.info("after %d games, root mean squared error: %s with all metrics, %s with the margin alone", *row)
+    return found
+
+
 QUADRANT_WINDOW = 6
 
 

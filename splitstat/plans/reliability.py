@@ -21,6 +21,7 @@ from splitstat.operators.bootstrap import (
 )
 from splitstat.operators.sequence import matchup_totals, number_games, team_game_totals, team_games
 from splitstat.operators.series import (
+    consecutive_seasons,
     early_value_correlations,
     metric_grid,
     metric_series,
@@ -137,12 +138,27 @@ def stability_poisson_bootstrap(spark: SparkSession, data_dir: str,
     )
 
 
-def alias_merged_split_half_r(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query: exact split-half r after merging historical team codes."""
+def franchise_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric series with historical team codes merged into current ones
+    before games are numbered."""
     enriched = enriched_from(spark, data_dir)
     matchups = merge_matchups(matchup_totals(enriched, STANDARD_METRICS), read_team_aliases(spark, data_dir))
-    series = metric_series(number_games(team_games(matchups)), STANDARD_METRICS)
-    return split_r_of(series, METRIC_NAMES, STABILITY_WINDOWS)
+    return metric_series(number_games(team_games(matchups)), STANDARD_METRICS)
+
+
+def alias_merged_split_half_r(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: exact split-half r after merging historical team codes."""
+    return split_r_of(franchise_series(spark, data_dir), METRIC_NAMES, STABILITY_WINDOWS)
+
+
+def year_to_year_reliability(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES,
+                             seed: int = DEFAULT_SEED) -> DataFrame:
+    """Query: how well each metric carries over to the same franchise's next season."""
+    pairs = consecutive_seasons(franchise_series(spark, data_dir))
+    boot = bootstrap_pearson(pairs, ["metric"], "first", "second", ["season", "team"], replicates, seed)
+    every = spark.createDataFrame([(m,) for m in METRIC_NAMES], "metric string")
+    return every.join(boot, "metric", "left").select(
+        "metric", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "r_point", F.col("boot_mean").alias("correlation"), "ci_lower", "ci_upper")
 
 
 def metric_intercorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
