@@ -4,17 +4,16 @@ Every intermediate table is written and the next step reads the written
 table, so each stage starts from stored data (short lineage, restartable
 stages) rather than recomputing from the feed.  The feed's schema and the
 catalog names are checked before anything is written, so a wrong input
-leaves no partial output.  Each run writes into its own new folder and, once
-every table is written, points the catalog tables at it one after another,
-so a rerun replaces what the tables serve instead of appending to it, and a
-run that fails while it computes changes nothing the tables serve.
+leaves no partial output.  Each run writes into its own new folder, and its six
+tables are published together once all are written.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitstat.metrics import ADJUSTABLE_METRICS, LAST_GAME, PREDICTIVE_WINDOWS, STANDARD_METRICS
 from splitstat.operators import adjust, predictive, profile
@@ -22,13 +21,13 @@ from splitstat.operators.clean import clean_plays, enrich_plays
 from splitstat.operators.sequence import game_results, number_games, team_game_results, team_game_totals
 from splitstat.operators.series import metric_series
 from splitstat.plans.cleaning import check_raw_schema, verify_clean
-from splitstat.plans.io import check_publishable, job_output, publish, write_table
+from splitstat.plans.io import job_output
 from splitstat.plans.opponent import opponent_adjust_table
+from splitstat.plans.publication import Tables, publish_run
 from splitstat.plans.reliability import METRIC_NAMES, stability_table
 from splitstat.sources.plays import read_feed, table_path
 from splitstat.schema import RAW_PLAYS
 
-OUTPUTS = ["clean", "enriched", "team_season", "stability", "predictive", "opponent_adjust"]
 # Catalog table serving each output once a run has finished.
 PUBLISHED_NAMES = {
     "clean": "clean_plays",
@@ -40,45 +39,42 @@ PUBLISHED_NAMES = {
 }
 
 
+#: Catalog table that holds the served run.
+RUN_TABLE = "reliability_run"
+
+
+def analysis_tables(raw: DataFrame) -> Tables:
+    """The six tables, each made from those written before it."""
+    clean = yield "clean", clean_plays(raw)
+    verify_clean(clean)
+    enriched = yield "enriched", enrich_plays(clean)
+    yield "team_season", profile.team_season_stats(enriched)
+
+    series = metric_series(number_games(team_game_totals(enriched, STANDARD_METRICS)), STANDARD_METRICS)
+    yield "stability", stability_table(series)
+
+    results = team_game_results(game_results(raw))
+    pairs = predictive.early_outcome_pairs(series, results, PREDICTIVE_WINDOWS, LAST_GAME)
+    yield "predictive", predictive.predictive_report(pairs, METRIC_NAMES, PREDICTIVE_WINDOWS, 1000, 42)
+
+    yield "opponent_adjust", opponent_adjust_table(adjust.adjusted_series(enriched, ADJUSTABLE_METRICS))
+
+
 def run_all(spark: SparkSession, plays_path: str, out_dir: str) -> DataFrame:
     """Run every stage over the feed at ``plays_path`` into a new run folder
-    under ``out_dir``, then publish the six tables.
+    under ``out_dir``, and publish the six tables together.
 
     Returns (output_name, rows) for the six written tables.
     """
     raw = read_feed(spark, plays_path)
     check_raw_schema(raw)
-    raw = raw.select(*RAW_PLAYS.fieldNames())
-    check_publishable(spark, list(PUBLISHED_NAMES.values()))
-    run_dir = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
-    paths = {name: f"{run_dir}/{name}" for name in OUTPUTS}
-
-    clean = write_table(clean_plays(raw), paths["clean"])
-    verify_clean(clean)
-    enriched = write_table(enrich_plays(clean), paths["enriched"])
-    write_table(profile.team_season_stats(enriched), paths["team_season"])
+    written = publish_run(spark, analysis_tables(raw.select(*RAW_PLAYS.fieldNames())), out_dir, RUN_TABLE, PUBLISHED_NAMES)
+    return row_counts(written)
 
-    series = metric_series(number_games(team_game_totals(enriched, STANDARD_METRICS)), STANDARD_METRICS)
-    write_table(stability_table(series), paths["stability"])
 
-    results = team_game_results(game_results(raw))
-    pairs = predictive.early_outcome_pairs(series, results, PREDICTIVE_WINDOWS, LAST_GAME)
-    write_table(predictive.predictive_report(pairs, METRIC_NAMES, PREDICTIVE_WINDOWS, 1000, 42),
-                paths["predictive"])
-
-    adjusted = adjust.adjusted_series(enriched, ADJUSTABLE_METRICS)
-    write_table(opponent_adjust_table(adjusted), paths["opponent_adjust"])
-
-    for name in OUTPUTS:
-        publish(spark, PUBLISHED_NAMES[name], paths[name])
-
-    counts = None
-    for name in OUTPUTS:
-        one = spark.read.parquet(paths[name]).groupBy().count().selectExpr(
-            f"'{name}' AS output_name", "count AS rows"
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(output_name, rows) of each table."""
+    return reduce(DataFrame.unionByName, [t.agg(F.lit(name).alias("output_name"), F.count("*").alias("rows")) for name, t in tables.items()])
 
 
 def full_reliability_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,12 @@ def publish(spark: SparkSession, name: str, path: str) -> str:
     check_publishable(spark, [name])
     schema = spark.read.parquet(path).schema
     if spark.catalog.tableExists(name):
-        if spark.table(name).schema == schema:
+        view = spark.catalog.getTable(name).tableType == "VIEW"
+        if not view and spark.table(name).schema == schema:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
             return name
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP {'VIEW' if view else 'TABLE'} {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' TBLPROPERTIES ('{PUBLISHED}' = 'true')")
     return name
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitstat.operators import profile as ops
+from splitstat.operators.season_profile import SUMMARIES, span_profiles, summarise_seasons
 from splitstat.plans.io import clean_from, enriched_from, job_output, read_plays, typed_plays, write_table
 
 
@@ -92,3 +94,27 @@ def duplicate_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_rate_two_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.turnover_rate_two_ways(enriched_from(spark, data_dir))
+
+
+SPAN_COLUMNS = ["game_id", "posteam", "defteam", *ops.DESCRIBED_MEASURES]
+
+
+def store_season_summaries(plays: DataFrame, path: str, seasons: list[int] | None = None) -> None:
+    """Write one summary per season under ``path``; those of other seasons stay."""
+    summaries = summarise_seasons(plays, SPAN_COLUMNS, ops.DESCRIBED_MEASURES, seasons)
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+
+
+def read_season_summaries(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SUMMARIES).parquet(path)
+
+
+def season_span_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: every span of seasons profiled from stored summaries.  The latest
+    season is reloaded on the way, as happens during a season."""
+    plays, path = enriched_from(spark, data_dir), job_output(spark, "season_span_profile", "summaries")
+    store_season_summaries(plays, path)
+    latest = read_season_summaries(spark, path).agg(F.max("season")).first()[0]
+    if latest is not None:
+        store_season_summaries(plays, path, [latest])
+    return span_profiles(read_season_summaries(spark, path))

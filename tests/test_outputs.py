@@ -50,7 +50,7 @@ def test_full_run_writes_six_tables_and_reruns_replace(spark, sf0001):
 
 
 def test_publishing_leaves_other_tables_alone(spark, sf0001):
-    spark.sql("DROP TABLE IF EXISTS team_season_stats")
+    spark.sql("DROP VIEW IF EXISTS team_season_stats")
     spark.range(7).write.saveAsTable("team_season_stats")
     files = spark.table("team_season_stats").inputFiles()
     with pytest.raises(ValueError, match="not published"):
