@@ -93,10 +93,3 @@ def bounded(bits: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
     values = bits % bound
     rejected = bits - values + bound > TWO_31
     return values, rejected
-
-
-def rejection_share(bound: int) -> float:
-    """Share of raw outputs ``nextInt(bound)`` rejects."""
-    if bound & (bound - 1) == 0:
-        return 0.0
-    return (TWO_31 % bound) / TWO_31

@@ -25,11 +25,6 @@ def present(c: Column | str) -> Column:
     return c.isNotNull() & ~c.isin(*MISSING_MARKERS)
 
 
-def is_missing(c: Column | str) -> Column:
-    """True when the text is null, "" or "NA" (never null itself)."""
-    return ~F.coalesce(present(c), F.lit(False))
-
-
 def as_int(c: Column | str) -> Column:
     """Integer value of flag text; sentinels and unparseable text give null."""
     c = _col(c)

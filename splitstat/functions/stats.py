@@ -26,19 +26,3 @@ def safe_pearson_agg(x: Column | str, y: Column | str, n: Column | None = None)
     sy = F.stddev_pop(ys)
     r = F.try_divide(F.covar_pop(xs, ys), sx * sy)
     return F.when((count >= MIN_PAIRS) & (sx > 0) & (sy > 0), r)
-
-
-def pearson_r(
-    n: Column, sw: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column
-) -> Column:
-    """Pearson r from weighted sums (n = distinct points, sw = total weight).
-
-    The sums should be taken over centred values so that the subtraction of
-    squared means does not lose precision.
-    """
-    mx = sx / sw
-    my = sy / sw
-    cov = sxy / sw - mx * my
-    vx = sxx / sw - mx * mx
-    vy = syy / sw - my * my
-    return F.when((n >= MIN_PAIRS) & (vx > 0) & (vy > 0), F.try_divide(cov, F.sqrt(vx * vy)))

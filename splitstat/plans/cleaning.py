@@ -86,8 +86,8 @@ def quarantine_rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_clean_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query: the clean table's columns, from the plan alone."""
-    return ops.describe_columns(ops.clean_plays(read_plays(spark, data_dir)))
+    """Query: the columns of the clean table as it was written."""
+    return ops.describe_columns(write_clean_table(read_plays(spark, data_dir), job_output(spark, "describe_clean_schema", "clean")))
 
 
 def register_clean(spark: SparkSession, data_dir: str, job: str, name: str = "clean_plays") -> str:
@@ -109,9 +109,9 @@ def load_seasons(raw: DataFrame, path: str, seasons: list[int] | None = None) ->
     table stored by season at ``path``; other seasons stay untouched.
 
     Dynamic partition overwrite replaces exactly the partitions written, so
-    loading a season twice leaves the same table as loading it once.  Each
-    season also gets one row of nulls, which replaces the old rows of a season
-    that has no clean row any more; ``read_seasonal_table`` leaves it out.
+    loading a season twice leaves the same table as loading it once.  A season
+    that has no clean row (any more) gets one row of nulls, which replaces its
+    old rows; ``read_seasonal_table`` leaves it out.
     """
     clean = ops.clean_plays(raw)
     if seasons is None:
@@ -119,8 +119,9 @@ def load_seasons(raw: DataFrame, path: str, seasons: list[int] | None = None) ->
     else:
         loaded = raw.sparkSession.createDataFrame([(int(s),) for s in seasons], "season int")
         clean = clean.where(F.col("season").isin([int(s) for s in seasons]))
+    empty = loaded.join(clean.select("season").distinct(), "season", "left_anti")
     (
-        clean.unionByName(loaded, allowMissingColumns=True)
+        clean.unionByName(empty, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("season")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from splitstat.functions.missing import normalize_code
 from splitstat.operators import aliases as alias_ops
 from splitstat.operators import sequence as ops
 from splitstat.operators.calibration import calibration
@@ -32,7 +34,9 @@ def team_season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_season_probe(spark: SparkSession, data_dir: str, season: int = PROBE_SEASON,
                         team: str = PROBE_TEAM) -> DataFrame:
-    results = ops.team_game_results(ops.game_results(read_plays(spark, data_dir)))
+    """Query: one team-season's numbered games.  Only its plays are read on."""
+    own = (F.col("season") == season) & F.lit(team.strip().upper()).isin(normalize_code("home_team"), normalize_code("away_team"))
+    results = ops.team_game_results(ops.game_results(read_plays(spark, data_dir).where(own)))
     return ops.entity_season_probe(results, season, team)
 
 

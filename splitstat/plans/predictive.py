@@ -7,14 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitstat.metrics import BASELINE_METRIC, LAST_GAME, PREDICTIVE_WINDOWS, STANDARD_METRICS
+from splitstat.metrics import BASELINE_METRIC, LAST_GAME, PREDICTIVE_WINDOWS, STABILITY_WINDOWS
 from splitstat.operators import predictive as ops
 from splitstat.operators import reports
 from splitstat.operators.bootstrap import DEFAULT_REPLICATES, DEFAULT_SEED
 from splitstat.operators.forecast import leave_one_out, root_mean_squared_errors
 from splitstat.operators.sequence import game_results, team_game_results
+from splitstat.operators.series import split_half_r
 from splitstat.plans.io import job_output, read_metric_labels, read_plays, write_table
-from splitstat.plans.reliability import METRIC_NAMES, series_from, split_half_r, stability_table
+from splitstat.plans.reliability import METRIC_NAMES, series_from, stability_table
 from splitstat.session import materialize
 
 log = logging.getLogger(__name__)
@@ -22,15 +23,22 @@ log = logging.getLogger(__name__)
 WEEK_CAP = 16
 
 
-def outcome_pairs_from(spark: SparkSession, data_dir: str, align_windows: bool = False) -> DataFrame:
+def results_from(spark: SparkSession, data_dir: str, max_week: int | None = None) -> DataFrame:
+    """Numbered team results; the games are written once, as numbering reads them twice."""
+    return team_game_results(materialize(game_results(read_plays(spark, data_dir)), "game-results"), max_week)
+
+
+def outcome_pairs_from(spark: SparkSession, data_dir: str, align_windows: bool = False,
+                       series: DataFrame | None = None) -> DataFrame:
     """Early values paired with late outcomes for N in {6, 8}.
 
     With ``align_windows`` the outcomes obey the metrics' week cap before
-    game numbering, so both windows cover the same games.
+    game numbering, so both windows cover the same games.  ``series`` is the
+    metric series, if the caller has it.
     """
-    results = team_game_results(game_results(read_plays(spark, data_dir)),
-                                max_week=WEEK_CAP if align_windows else None)
-    return ops.early_outcome_pairs(series_from(spark, data_dir), results, PREDICTIVE_WINDOWS, LAST_GAME)
+    results = results_from(spark, data_dir, WEEK_CAP if align_windows else None)
+    series = series_from(spark, data_dir) if series is None else series
+    return materialize(ops.early_outcome_pairs(series, results, PREDICTIVE_WINDOWS, LAST_GAME), "outcome-pairs")
 
 
 def early_outcome_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +92,9 @@ def vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_metrics_at_n(spark: SparkSession, data_dir: str, n_games: int = 6) -> DataFrame:
-    return reports.rank_metrics(split_half_r(spark, data_dir), predictive_r(spark, data_dir), n_games)
+    series = materialize(series_from(spark, data_dir), "series")
+    later = ops.predictive_r(outcome_pairs_from(spark, data_dir, series=series), METRIC_NAMES, PREDICTIVE_WINDOWS)
+    return reports.rank_metrics(split_half_r(series, METRIC_NAMES, STABILITY_WINDOWS), later, n_games)
 
 
 def baseline_difference_test(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES,
@@ -119,8 +129,9 @@ def quadrant_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stability and predictive tables at N=6.
     """
     ns = (QUADRANT_WINDOW,)
-    stability = stability_table(series_from(spark, data_dir), ns=ns)
-    pairs = outcome_pairs_from(spark, data_dir).where(F.col("n_games") == QUADRANT_WINDOW)
+    series = materialize(series_from(spark, data_dir), "series")
+    stability = stability_table(series, ns=ns)
+    pairs = outcome_pairs_from(spark, data_dir, series=series).where(F.col("n_games") == QUADRANT_WINDOW)
     predictive = ops.predictive_report(pairs, METRIC_NAMES, ns, DEFAULT_REPLICATES, DEFAULT_SEED)
     return reports.quadrant_table(stability, predictive, QUADRANT_WINDOW)
 

@@ -33,14 +33,17 @@ from splitstat.operators.series import (
     window_values,
 )
 from splitstat.plans.io import enriched_from, job_output, read_metric_labels, read_team_aliases, write_table
+from splitstat.session import materialize
 from splitstat.sources.results_csv import merge_text_parts, read_results_csv, write_results_csv
 
 METRIC_NAMES = [m.name for m in STANDARD_METRICS]
 
 
 def series_from(spark: SparkSession, data_dir: str, metrics=STANDARD_METRICS) -> DataFrame:
-    enriched = enriched_from(spark, data_dir)
-    return metric_series(number_games(team_game_totals(enriched, metrics)), metrics)
+    """The metric series.  Numbering reads the team games twice, so they are
+    written once and the plays scanned once."""
+    games = materialize(team_game_totals(enriched_from(spark, data_dir), metrics), "team-games")
+    return metric_series(number_games(games), metrics)
 
 
 def team_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +146,7 @@ def franchise_series(spark: SparkSession, data_dir: str) -> DataFrame:
     before games are numbered."""
     enriched = enriched_from(spark, data_dir)
     matchups = merge_matchups(matchup_totals(enriched, STANDARD_METRICS), read_team_aliases(spark, data_dir))
-    return metric_series(number_games(team_games(matchups)), STANDARD_METRICS)
+    return metric_series(number_games(materialize(team_games(matchups), "team-games")), STANDARD_METRICS)
 
 
 def alias_merged_split_half_r(spark: SparkSession, data_dir: str) -> DataFrame:

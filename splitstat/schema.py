@@ -80,8 +80,6 @@ CLEAN_PLAYS = StructType(
 )
 CLEAN_COLUMNS = [f.name for f in CLEAN_PLAYS.fields]
 
-ENRICHED_PLAYS = StructType(CLEAN_PLAYS.fields + [StructField("positive_epa", IntegerType())])
-
 TEAM_ALIASES = StructType(
     [
         StructField("alias", StringType()),
@@ -93,16 +91,3 @@ TEAM_ALIASES = StructType(
 METRIC_LABELS = StructType(
     [StructField("metric", StringType()), StructField("label", StringType())]
 )
-
-# Result tables of the three reliability questions.
-STABILITY_RESULTS = StructType(
-    [
-        StructField("metric", StringType()),
-        StructField("n_games", IntegerType()),
-        StructField("pairs", LongType()),
-        StructField("r_point", DoubleType()),
-        StructField("correlation", DoubleType()),
-        StructField("ci_lower", DoubleType()),
-        StructField("ci_upper", DoubleType()),
-    ]
-)
