@@ -206,10 +206,18 @@ def _unlinked(members: DataFrame, found: DataFrame, sets: DataFrame, percent: in
 
 def one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The document with the smallest id of each group, and all that are like
-    no other.  Of rows that repeat an id, one stays; rows without an id stay."""
-    gone = near_duplicates(docs, percent).where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+    no other.  Of rows that repeat an id and a text, one stays; other texts under
+    the same id count as documents of their own, behind all others in the order
+    of ids.  Rows without an id stay."""
+    mark = F.xxhash64("text")
+    several = materialize(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias("_first"), F.max(mark).alias("_last"))
+                          .where("_first < _last").select(F.col("doc_id").alias("_several"), "_first"), "several-texts")
+    further = F.xxhash64("doc_id", "text").bitwiseAND(2**61 - 1) + 2**62
+    named = docs.join(several, F.col("doc_id") == F.col("_several"), "left").withColumn(
+        "_own", F.when(mark != F.col("_first"), further).otherwise(F.col("doc_id").cast("long"))).drop("_several", "_first")
+    gone = near_duplicates(named.select(F.col("_own").alias("doc_id"), "text"), percent).where("doc_id != component_id").select(F.col("doc_id").alias("_own")).distinct()
+    left = named.join(gone, "_own", "left_anti")
+    return left.where("_own is not null").dropDuplicates(["_own"]).select(docs.columns).union(left.where("_own is null").select(docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitstat.llm.text import BYTE_VALUES, packed, powers, ranges, slices, span_hashes, spans, unpacked, utf8
+from splitstat.llm.text import BYTE_VALUES, packed, powers, ranges, slices, span_hashes, spans, utf8
 
 #: Texts are cut into batches of this many bytes; every distinct word of a
 #: batch is encoded once.
@@ -44,7 +44,7 @@ class Pieces(NamedTuple):
     ids: np.ndarray
     first_byte: int
     runs: np.ndarray  # ids of the pieces of spaces only, the longest first
-    alone: np.ndarray  # whether a byte is a letter that no longer piece holds
+    joined: np.ndarray  # whether any piece holds these two bytes side by side
 
 
 def _polynomial(data: np.ndarray) -> np.uint64:
@@ -82,10 +82,12 @@ def load_pieces(path: str) -> Pieces:
     made = np.array(made)[np.argsort(hashes[made])]
     lengths = np.array([*map(len, raw)])
     runs = sorted((i for i in plain if not text[i].strip(" ")), key=lambda i: -len(text[i]))
-    alone = np.arange(256) < 128
-    alone[[*b"".join(raw[i] for i in plain if len(text[i]) > 1)]] = False
+    joined = np.zeros((256, 256), bool)
+    joined[:, 0x80:0xC0] = True  # within a letter
+    for i in plain:
+        joined[[*raw[i][:-1]], [*raw[i][1:]]] = True
     return Pieces(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(lengths) - lengths, hashes, lengths, order, left, right,
-                  hashes[made], made, model.piece_to_id("<0x00>"), np.array(runs), alone)
+                  hashes[made], made, model.piece_to_id("<0x00>"), np.array(runs), joined)
 
 
 def _lookup(p: Pieces, hashes: np.ndarray) -> np.ndarray:
@@ -197,9 +199,10 @@ def encode(p: Pieces, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.insert(data, rows[full], 32)
     shift = np.concatenate([[0], np.cumsum(np.diff(rows) > 0)])
     rows = rows + shift
-    alone = p.alone[data]
-    cut = (data == 32) | alone
-    cut[1:] |= alone[:-1]
+    # No merge crosses two letters that no piece holds side by side, so text
+    # without spaces is cut as well.
+    cut = data == 32
+    cut[1:] |= ~p.joined[data[:-1], data[1:]]
     cut[rows[:-1][full]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
@@ -244,10 +247,11 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
 
 
 def with_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """The documents, their text as decoded from its ids, and ``piece_ids``."""
-    found = encoded(docs, model)
-    return unpacked(found.withColumn("text", F.col("decoded")), docs) if "piece_ids" in docs.columns else found.select(
-        *[(F.col("decoded") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns], F.col("ids").alias("piece_ids"))
+    """The documents, their text as decoded from its ids, and ``piece_ids``, which
+    replace those that the documents may have."""
+    kept = [c for c in docs.columns if c != "piece_ids"]
+    return encoded(docs, model).select(
+        *[(F.col("decoded") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in kept], F.col("ids").alias("piece_ids"))
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ A rule rejects a document whose rate of some flaw lies above a cutoff.  The
 cutoffs come from labelled documents, for each stratum (language) apart.
 From the most lenient cutoff on, an exact binomial test asks whether the rule
 rejects fewer good documents than allowed; testing stops at the first cutoff
-that fails.  With the error level split over strata and rules, all chosen
-cutoffs keep their limit together with 95 % confidence.
+that fails.  The limit is split over the rules, so that it holds for all rules
+of a stratum together, and the error level over strata and rules, so that all
+strata keep it with 95 % confidence.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from splitstat.session import materialize
 
 SPACE = "[\\x20\\x09-\\x0D]+"
-#: Flaws as a share of a document's words; a rule may never reject more than
-#: LIMIT of a stratum's good documents, at an error level of LEVEL for all.
+#: Flaws as a share of a document's words.
 RULES = {
     "symbols": "n_symbols / n_words",
     "capitals": "n_capitals / n_words",
@@ -26,7 +26,9 @@ RULES = {
     "repeated_lines": "n_dup_lines / n_words",
 }
 CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05]
-LIMIT, LEVEL = 0.01, 0.05
+#: The rules together may reject at most LIMIT of a stratum's good documents, at
+#: an error level of LEVEL for all strata.
+LIMIT, LEVEL = 0.05, 0.05
 #: With more strata than this, cutoffs are joined by a shuffle, not a broadcast.
 MOST_STRATA = 10_000
 
@@ -79,8 +81,9 @@ def cutoffs(measures: DataFrame, labels: DataFrame, stratum: str = "lang",
             limit: float = LIMIT, level: float = LEVEL) -> DataFrame:
     """``(stratum, rule, cutoff)`` of the rules that pass their test.
 
-    Labelled documents have ``quality`` 1 (good) or 0.  Of the cutoffs proven
-    to reject at most ``limit`` of a stratum's good documents, that which
+    Labelled documents have ``quality`` 1 (good) or 0.  Each rule gets
+    an equal part of ``limit``, the share of a stratum's good documents that all
+    rules together may reject.  Of the cutoffs proven to keep to it, that which
     removes most bad documents beyond good ones is chosen, the more lenient
     on a tie.  A stratum with too few labels for any proof gets no cutoff.
     """
@@ -100,7 +103,7 @@ def cutoffs(measures: DataFrame, labels: DataFrame, stratum: str = "lang",
     steps = steps.withColumn("grid", grid).selectExpr("stratum", "rule", "n", "step", "cutoff", more.format("good"), more.format("bad"))
     strata = steps.agg(F.count_distinct(F.struct("stratum")).alias("strata"))
     tested = steps.crossJoin(F.broadcast(strata)).withColumn(
-        "proven", binomial_tail("good", "n", limit) <= level / len(RULES) / F.col("strata"))
+        "proven", binomial_tail("good", "n", limit / len(RULES)) <= level / len(RULES) / F.col("strata"))
     order = Window.partitionBy("stratum", "rule").orderBy("step")
     return (tested.withColumn("proven", F.min("proven").over(order)).where("proven and bad > good")
             .groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(F.col("bad") - F.col("good"), "cutoff")).alias("cutoff")))

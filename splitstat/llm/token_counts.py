@@ -9,6 +9,7 @@ move several times the text.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -32,9 +33,13 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``tokenizer`` is the path, on the session's own machine, of a byte-level
     tokenizer of the ``tokenizers`` library.  Its special strings count as one
     token wherever they stand.  A null or empty text has no tokens.
+    A tokenizer that cuts text by another rule than ``PRE_TOKEN`` is refused.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = file.read()
+    rule = json.loads(model)["pre_tokenizer"] or {}
+    if (rule.get("type"), rule.get("use_regex", True), rule.get("add_prefix_space")) != ("ByteLevel", True, False):
+        raise ValueError(f"{tokenizer} cuts text by another rule than byte-level tokenizers of this family")
     rows = packed(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

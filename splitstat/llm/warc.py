@@ -8,11 +8,12 @@ page has is written as a revisit without payload.
 
 from __future__ import annotations
 
+import re
 import struct
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -38,7 +39,8 @@ def record(page_id: int | None, url: str | None, html: str | None, refers_to: in
     else:
         head |= {"WARC-Refers-To": _RECORD.format(refers_to), "WARC-Profile": _PROFILE}
     if url is not None:
-        head["WARC-Target-URI"] = quote(url, safe="%/:?#[]@!$&'()*+,;=~")
+        # Line breaks and other control characters would end the field.
+        head["WARC-Target-URI"] = re.sub("[\x00-\x1f\x7f]", lambda c: quote(c[0]), url)
     head |= {"WARC-Date": date, "WARC-Payload-Digest": f"sha1:{b32encode(sha1(payload).digest()).decode()}",
              "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(body))}
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in head.items()), "\r\n"]).encode() + body + b"\r\n\r\n"
@@ -134,7 +136,8 @@ def write_bundles(pages: DataFrame, least_bytes: int = 0, date: str = "1970-01-0
     """``data``, a whole .warc.zst bundle, and ``records``, where each page lies.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  A null html is an empty
-    payload, a null url leaves its field out.  Rows that repeat the smallest
+    payload, a null url leaves its field out.  Urls are stored as they are, but
+    for control characters, which are percent-encoded.  Rows that repeat the smallest
     id of a payload are all responses.  The bundles are rows of a Parquet
     table in the shared folder, as Spark writes no other binary files there.
     """
@@ -159,7 +162,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                     if head["WARC-Type"] == "response" and b32encode(sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"damaged payload in {head['WARC-Record-ID']}")
-                    rows.append({"page_id": _page(head["WARC-Record-ID"]), "url": unquote(head["WARC-Target-URI"]) if "WARC-Target-URI" in head else None,
+                    rows.append({"page_id": _page(head["WARC-Record-ID"]), "url": head.get("WARC-Target-URI"),
                                  "html": payload.decode() if original is None else None, "payload_bytes": int(http["Content-Length"]),
                                  "payload_digest": digest, "record_type": head["WARC-Type"], "refers_to": original})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([

@@ -1,5 +1,6 @@
 """Near-duplicate groups against all pairs compared in plain Python."""
 
+import random
 import re
 
 from made_up import SCHEMA, corpus, prose
@@ -46,8 +47,6 @@ def chain(rng, n):
 
 
 def test_groups_match_all_pairs(spark):
-    import random
-
     rows = corpus(n=90)
     rows += [(1000 - i, text, "en", "s", 1) for i, text in enumerate(chain(random.Random(5), 60))]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -66,8 +65,6 @@ def test_empty_table_and_null_id(spark):
 def test_shared_passage_brings_only_likely_links_together(spark):
     """One bucket holds texts that share half their words, and some that are
     also like another: every link is proposed, and hardly anything else."""
-    import random
-
     rng = random.Random(3)
     passage = prose(rng, 60)
     texts = [f"{passage} " + " ".join(f"own{i}w{k}" for k in range(60)) for i in range(60)]
@@ -80,3 +77,13 @@ def test_shared_passage_brings_only_likely_links_together(spark):
     every = [shingles(t) for t in texts]
     links = {(a, b) for b in range(80) for a in range(b) if 100 * len(every[a] & every[b]) >= 75 * len(every[a] | every[b])}
     assert len(links) >= 15 and links <= found and len(found) <= 2 * len(links)
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    rng = random.Random(6)
+    one, two, three = (prose(rng, 80) for _ in range(3))
+    rows = [(1, one), (1, two), (1, one), (2, three), (2, two + "more"), (3, three), (None, one), (None, None), (4, None), (4, "")]
+    kept = near.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [r.text for r in kept if r.doc_id is not None and r.text]
+    assert len(texts) == 3 and {one, three} < {*texts} and texts.count(one) == 1
+    assert sum(r.doc_id is None for r in kept) == 2 and sum(r.doc_id == 4 for r in kept) == 2

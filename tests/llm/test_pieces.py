@@ -1,6 +1,7 @@
 """Ids against the sentencepiece library, and exact round trips."""
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -35,6 +36,23 @@ def test_ids_match_the_library(model):
     assert [x.decode() for x in pieces.decode(p, ids, rows)] == [x or "" for x in texts]
 
 
+def test_text_without_spaces_matches_the_library(model):
+    """Two kinds of made-up text, a megabyte together, take no longer than words do."""
+    rng = random.Random(8)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(170_000)), "".join(rng.choice("的一是在人。，、ABC xyz9") for _ in range(200_000))]
+    p, library = pieces.load_pieces(model), sentencepiece.SentencePieceProcessor(model_file=model)
+    start = time.process_time()
+    ids, rows = pieces.encode(p, pa.array(texts))
+    assert time.process_time() - start < 10
+    for k, text in enumerate(texts):
+        assert ids[rows[k] : rows[k + 1]].tolist() == library.encode(text)
+
+
+def test_earlier_ids_are_replaced(spark, model):
+    docs = spark.createDataFrame([(1, [7, 7], "two words")], "doc_id long, piece_ids array<int>, text string")
+    assert pieces.with_pieces(docs, model).first().piece_ids == sentencepiece.SentencePieceProcessor(model_file=model).encode("two words")
+
+
 def test_documents_come_back(spark, model):
     docs = spark.createDataFrame(corpus(), SCHEMA)
     found = pieces.encoded(docs, model).collect()

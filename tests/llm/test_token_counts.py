@@ -3,6 +3,7 @@
 import os
 import random
 
+import pytest
 from made_up import SCHEMA, corpus
 from tokenizers import Tokenizer
 
@@ -20,3 +21,9 @@ def test_counts_match_the_library(spark, monkeypatch):
     for r in found:
         assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids), repr(r.text)
     assert token_counts(docs.limit(0), path).count() == 0
+
+
+def test_other_rules_are_refused(spark):
+    other = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with pytest.raises(ValueError, match="another rule"):
+        token_counts(spark.createDataFrame([(1, "x")], "doc_id int, text string"), other)

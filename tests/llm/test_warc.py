@@ -12,7 +12,7 @@ from splitstat.llm import warc
 @pytest.mark.parametrize("frame", [1 << 20, 700])
 def test_pages_come_back(spark, monkeypatch, frame):
     monkeypatch.setattr(warc, "FRAME_BYTES", frame)
-    pages = [(i, f"http://a.example/é {i}", f"<p>{i % 7}</p>\r\n\r\nWARC/1.1" * (i % 5), "x") for i in range(100)]
+    pages = [(i, f"http://a.example/é {i}%20x?q=a%2Fb", f"<p>{i % 7}</p>\r\n\r\nWARC/1.1" * (i % 5), "x") for i in range(100)]
     pages += [(200, None, None, "x"), (201, "http://b.example", "y" * 5000, "x"), (None, "u", "only here", "x"), (None, "u", "y" * 5000, "x")]
     bundles = warc.write_bundles(spark.createDataFrame(pages[::-1], "page_id long, url string, html string, digest string"))
     found = warc.read_bundles(bundles).collect()
