@@ -14,7 +14,7 @@ import numpy as np
 
 HIDDEN = 16
 CLASS = 32
-STREAMS, WINDOW = 256, 16
+STREAMS, WINDOW = 512, 16
 _RATE = 0.01
 #: The rate of what belongs to one word, and the squared slopes it starts from,
 #: in units of one occurrence.  Rare words so keep what each occurrence taught.
@@ -70,38 +70,41 @@ class Model:
         """Log probability of each target after its state.  With ``slope``, the
         loss's slopes are added to it and those of the states returned."""
         classes, rows = self.of[targets], np.arange(len(targets))
-        back = None
-        logits = states @ self.part(self.weights, "W") + self.part(self.weights, "w")
+        back, each = None, np.float32(1 / max(1, len(targets)))
+        logits = states @ self.part(self.weights, "W")
+        logits += self.part(self.weights, "w")
         logits -= logits.max(axis=1, keepdims=True)
         shares = np.exp(logits)
         total = shares.sum(axis=1)
         found = logits[rows, classes] - np.log(total)
         if slope is not None:
-            shares /= total[:, None]
-            shares[rows, classes] -= 1
-            shares /= len(targets)
+            shares *= (each / total)[:, None]
+            shares[rows, classes] -= each
             self.part(slope, "W")[:] += states.T @ shares
             self.part(slope, "w")[:] += shares.sum(axis=0)
             back = shares @ self.part(self.weights, "W").T
-        order = np.argsort(classes, kind="stable")
+        words, shift = self.part(self.weights, "O"), self.part(self.weights, "o")
+        slopes = None if slope is None else (self.part(slope, "O"), self.part(slope, "o"))
+        order = np.argsort(classes.astype(np.int16 if len(self.cuts) < 2**15 else np.int64), kind="stable")
         cuts = np.searchsorted(classes[order], np.arange(len(self.cuts)))
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a == b:
                 continue
             some, own = order[a:b], slice(self.cuts[k], self.cuts[k + 1])
             within, near = targets[some] - self.cuts[k], states[some]
-            logits = near @ self.part(self.weights, "O")[own].T + self.part(self.weights, "o")[own]
+            logits = near @ words[own].T
+            logits += shift[own]
             logits -= logits.max(axis=1, keepdims=True)
-            shares = np.exp(logits)
+            gained = logits[rows[: b - a], within]
+            shares = np.exp(logits, out=logits)
             total = shares.sum(axis=1)
-            found[some] += logits[rows[: b - a], within] - np.log(total)
+            found[some] += gained - np.log(total)
             if slope is not None:
-                shares /= total[:, None]
-                shares[rows[: b - a], within] -= 1
-                shares /= len(targets)
-                self.part(slope, "O")[own] += shares.T @ near
-                self.part(slope, "o")[own] += shares.sum(axis=0)
-                back[some] += shares @ self.part(self.weights, "O")[own]
+                shares *= (each / total)[:, None]
+                shares[rows[: b - a], within] -= each
+                slopes[0][own] += shares.T @ near
+                slopes[1][own] += shares.sum(axis=0)
+                back[some] += shares @ words[own]
         return found, back
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray, slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
@@ -160,17 +163,23 @@ class Model:
             # Of what belongs to single words, only the part in use has slopes.
             used = np.unique(inputs[at])
             self._learn_own("E", used, slope, square, at.size)
-            for k in np.unique(self.of[texts[at]]):
-                if k < len(self.cuts) - 1:
-                    for name in "Oo":
-                        self._learn_own(name, slice(self.cuts[k], self.cuts[k + 1]), slope, square, at.size)
+            met = np.zeros(len(self.cuts) + 1, bool)
+            met[1 + np.minimum(self.of[texts[at]], len(self.cuts) - 1)] = True
+            met[-1] = False
+            # Classes in use that lie side by side learn together.
+            for first_class, last_class in np.flatnonzero(met[1:] != met[:-1]).reshape(-1, 2):
+                for name in "Oo":
+                    self._learn_own(name, slice(self.cuts[first_class], self.cuts[last_class]), slope, square, at.size)
 
     def _learn_own(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, square: np.ndarray, tokens: int) -> None:
         new = self.part(slope, name)[rows] * np.float32(tokens)
-        squares = self.part(square, name)[rows] + new * new
-        self.part(square, name)[rows] = squares
-        self.part(self.weights, name)[rows] -= np.float32(_OWN_RATE) * new / np.sqrt(squares)
         self.part(slope, name)[rows] = 0
+        squares = new * new
+        squares += self.part(square, name)[rows]
+        self.part(square, name)[rows] = squares
+        new *= np.float32(_OWN_RATE)
+        new /= np.sqrt(squares, out=squares)
+        self.part(self.weights, name)[rows] -= new
 
     def score(self, texts: np.ndarray, ends: np.ndarray, window: int = 64) -> np.ndarray:
         """The log probability of each whole text.  All texts advance together,

@@ -4,15 +4,18 @@ Words are counted over the whole training part.  The most frequent ones are
 symbols of a recurrent model, and their number grows with the square root of
 the training tokens; the others share a few symbols, and their chance within a
 symbol follows their counts.  Every training document is
-learned from once: tasks train copies of the model on their documents, and
-copies are averaged after each round.  Counts of rare words never leave the
-executors; a join brings them to the documents.
+learned from once: copies of the model learn from documents dealt to them by
+hash, and are averaged after each round.  As the model grows, each copy learns
+from more, so the weights that move stay in proportion to the text.  Counts of
+rare words never leave the executors; a join brings them to the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import isqrt
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +38,8 @@ END = 0
 #: Sixteenths of the documents up to which each round of training goes.
 ROUNDS = (0, 1, 4, 16)
 _TOKENS = 2_000_000
+#: Training tokens of one copy of the model, for every word with its own symbol.
+COPY = 128
 #: Weights that are averaged together.
 _PART = 8192
 
@@ -107,7 +112,7 @@ def _symbols(v: Vocabulary):
             total = lambda x: np.bincount(row, x, batch.num_rows)
             rare, first = ~known, np.concatenate([[0], np.cumsum(~known)])[rows]
             yield pa.record_batch({
-                "key": batch.column("key"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(rows),
+                "key": batch.column("key"), "mark": batch.column("mark"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(rows),
                 "n_known": total(count > 0).astype(np.int64), "seen": total(np.where(known, np.log10(count + 1), 0)), "inside": total(np.where(known, v.inside[place], 0)),
                 "rare": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found[rare].view(np.int64))),
                 "symbols": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(np.where(known, v.symbols[place], v.own + 2).astype(np.int32)))})
@@ -128,8 +133,31 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             start = stop
 
 
+def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For one copy of the model after another, its number and some two million
+    tokens at a time with the ends of texts, however the batches are cut."""
+    copy, texts, size = None, [], 0
+
+    def lesson() -> tuple[int, np.ndarray, np.ndarray]:
+        return copy, np.concatenate(texts).astype(np.int64), np.cumsum([len(t) for t in texts])
+
+    for batch in batches:
+        symbols = batch.column("symbols")
+        ends, flat = np.cumsum(symbols.value_lengths().to_numpy()), symbols.flatten().to_numpy()
+        for number, text in zip(batch.column("copy").to_pylist(), np.split(flat, ends[:-1]), strict=True):
+            if texts and (number != copy or size >= _TOKENS):
+                yield lesson()
+                texts, size = [], 0
+            copy = number
+            texts.append(text)
+            size += len(text)
+    if texts:
+        yield lesson()
+
+
 def _mean(copies: pa.Table) -> pa.Table:
     """The mean change of one part of the weights, by the tokens learned from."""
+    copies = copies.sort_by("copy")
     tokens, total = copies["tokens"].to_numpy(), 0
     for n, change in zip(tokens, copies["change"], strict=True):
         total = total + n * np.frombuffer(change.as_buffer(), np.float16)
@@ -137,22 +165,26 @@ def _mean(copies: pa.Table) -> pa.Table:
 
 
 def trained(known: DataFrame, v: Vocabulary) -> np.ndarray:
-    """The model's weights after one pass over the training documents."""
-    weights = Model(v.totals, v.own).weights
+    """The model's weights after one pass over the training documents.  They
+    depend on the documents only, not on how the table is partitioned."""
+    weights, number = Model(v.totals, v.own).weights, max(1, v.tokens // (COPY * v.own))
     for low, high in zip(ROUNDS[:-1], ROUNDS[1:], strict=True):
 
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            model, tokens = Model(v.totals, v.own, start), 0
-            for _, texts, ends in _texts(batches):
-                model.train(texts, ends)
-                tokens += len(texts)
-            if tokens:
+            for copy, lessons in groupby(_lessons(batches), itemgetter(0)):
+                model, tokens = Model(v.totals, v.own, start), 0
+                for _, texts, ends in lessons:
+                    model.train(texts, ends)
+                    tokens += len(texts)
                 change = (model.weights - start).astype(np.float16)
                 parts = [change[a : a + _PART].tobytes() for a in range(0, len(change), _PART)]
-                yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()), "tokens": np.full(len(parts), float(tokens)), "change": pa.array(parts, pa.binary())})
+                yield pa.record_batch({"copy": pa.array([copy] * len(parts), pa.int32()), "part": pa.array(range(len(parts)), pa.int32()),
+                                       "tokens": np.full(len(parts), float(tokens)), "change": pa.array(parts, pa.binary())})
 
-        part = F.pmod(F.xxhash64("key"), F.lit(ROUNDS[-1]))
-        copies = known.where(~F.col("held_out") & (part >= low) & (part < high)).select("symbols").mapInArrow(learn, "part int, tokens double, change binary")
+        part, copy = F.pmod("mark", F.lit(ROUNDS[-1])), F.pmod(F.shiftright("mark", 8), F.lit(number)).cast("int")
+        dealt = known.where(~F.col("held_out") & (part >= low) & (part < high)).select(copy.alias("copy"), "mark", "symbols")
+        copies = dealt.repartitionById(number, F.col("copy")).sortWithinPartitions("copy", "mark").select("copy", "symbols").mapInArrow(
+            learn, "copy int, part int, tokens double, change binary")
         mean = copies.groupBy("part").applyInArrow(_mean, "part int, change binary").toArrow()
         weights = weights.copy()
         for part, change in zip(mean["part"].to_pylist(), mean["change"], strict=True):
@@ -172,8 +204,8 @@ def scored(docs: DataFrame, held_out) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     counts = materialize(word_counts(docs.where(~F.col("held_out"))), "word-counts")
     v, least = vocabulary(counts)
-    known = materialize(docs.withColumn("key", F.monotonically_increasing_id()).mapInArrow(
-        _symbols(v), "key long, doc_id long, held_out boolean, n_tokens long, n_known long, seen double, inside double, rare array<long>, symbols array<int>"), "word-symbols")
+    known = materialize(docs.withColumns({"key": F.monotonically_increasing_id(), "mark": F.xxhash64("doc_id", "text")}).mapInArrow(
+        _symbols(v), "key long, mark long, doc_id long, held_out boolean, n_tokens long, n_known long, seen double, inside double, rare array<long>, symbols array<int>"), "word-symbols")
     weights = trained(known, v)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

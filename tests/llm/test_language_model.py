@@ -79,3 +79,32 @@ def test_shares_sum_to_one():
     model.weights += np.random.default_rng(1).normal(0, 0.1, len(model.weights)).astype(np.float32)
     one = [model.score(np.array([k]), np.array([1]))[0] for k in range(43)]
     assert np.exp(one).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(r[0], r[1]) for r in corpus(n=80)], "doc_id long, text string")
+    found = [sorted((r.doc_id, r.score) for r in language_model.scored(docs.repartition(n), F.col("doc_id") % 7 == 2).collect()) for n in (1, 32)]
+    assert [i for i, _ in found[0]] == [i for i, _ in found[1]]
+    assert [s for _, s in found[0]] == pytest.approx([s for _, s in found[1]], rel=1e-5)
+
+
+def test_scores_match_a_pass_word_by_word():
+    """All texts together give what each gives by itself, one step after another."""
+    rng = np.random.default_rng(5)
+    model = Model(rng.integers(1, 50, 90), 86)
+    model.weights += rng.normal(0, 0.2, len(model.weights)).astype(np.float32)
+    texts = [rng.integers(0, 90, n) for n in (1, 40, 7, 0, 130)]
+    expected = []
+    for text in texts:
+        state, last, total = np.zeros((1, HIDDEN), np.float32), np.array([model.symbols]), 0.0
+        for word in text:
+            state = model.step(last, state)[0]
+            scores = (state @ model.part(model.weights, "W") + model.part(model.weights, "w"))[0]
+            total += scores[model.of[word]] - np.log(np.exp(scores).sum())
+            if word < model.words:
+                own = slice(model.cuts[model.of[word]], model.cuts[model.of[word] + 1])
+                inner = model.part(model.weights, "O")[own] @ state[0] + model.part(model.weights, "o")[own]
+                total += inner[word - own.start] - np.log(np.exp(inner).sum())
+            last = np.array([word])
+        expected.append(total)
+    assert model.score(np.concatenate(texts), np.cumsum([len(t) for t in texts])) == pytest.approx(expected, abs=1e-3)
