@@ -212,9 +212,11 @@ def one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
     mark = F.xxhash64("text")
     several = materialize(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias("_first"), F.max(mark).alias("_last"))
                           .where("_first < _last").select(F.col("doc_id").alias("_several"), "_first"), "several-texts")
-    further = F.xxhash64("doc_id", "text").bitwiseAND(2**61 - 1) + 2**62
-    named = docs.join(several, F.col("doc_id") == F.col("_several"), "left").withColumn(
-        "_own", F.when(mark != F.col("_first"), further).otherwise(F.col("doc_id").cast("long"))).drop("_several", "_first")
+    named = docs.withColumn("_own", F.col("doc_id").cast("long"))
+    if not several.isEmpty():
+        further = F.xxhash64("doc_id", "text").bitwiseAND(2**61 - 1) + 2**62
+        named = named.join(several, F.col("doc_id") == F.col("_several"), "left").withColumn(
+            "_own", F.when(mark != F.col("_first"), further).otherwise(F.col("_own"))).drop("_several", "_first")
     gone = near_duplicates(named.select(F.col("_own").alias("doc_id"), "text"), percent).where("doc_id != component_id").select(F.col("doc_id").alias("_own")).distinct()
     left = named.join(gone, "_own", "left_anti")
     return left.where("_own is not null").dropDuplicates(["_own"]).select(docs.columns).union(left.where("_own is null").select(docs.columns))

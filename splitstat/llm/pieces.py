@@ -202,7 +202,9 @@ def encode(p: Pieces, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # No merge crosses two letters that no piece holds side by side, so text
     # without spaces is cut as well.
     cut = data == 32
-    cut[1:] |= ~p.joined[data[:-1], data[1:]]
+    for at in range(1, len(data), _CELLS):
+        after = data[at : at + _CELLS]
+        cut[at : at + _CELLS] |= ~p.joined[data[at - 1 : at - 1 + len(after)], after]
     cut[rows[:-1][full]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
