@@ -10,6 +10,8 @@ never disagree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +62,9 @@ def rejection_reason() -> Column:
     return expr
 
 
-def clean_plays(raw: DataFrame) -> DataFrame:
-    """Typed regular-season pass and run plays through week 16 (15 columns)."""
+def clean_plays(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Typed regular-season pass and run plays through week 16 (15 columns, and
+    the ``further`` ones as they are)."""
     return raw.where(keep_predicate()).select(
         "game_id",
         "season",
@@ -78,20 +81,44 @@ def clean_plays(raw: DataFrame) -> DataFrame:
         as_double("vegas_wp").alias("vegas_wp"),
         as_double("wp").alias("wp"),
         as_double("wpa").alias("wpa"),
+        *further,
     )
 
 
 def enrich_plays(clean: DataFrame) -> DataFrame:
-    """Clean plays with normalised team codes and a positive-EPA flag."""
+    """Clean plays with normalised team codes and a positive-EPA flag; further
+    columns stay behind these."""
     return clean.select(
         *[
             normalize_code(c).alias(c) if c in ("posteam", "defteam") else F.col(c)
             for c in CLEAN_COLUMNS
         ],
         F.when(F.col("epa") > 0, 1).otherwise(0).alias("positive_epa"),
+        *[c for c in clean.columns if c not in CLEAN_COLUMNS],
     )
 
 
+def repair_team_codes(raw: DataFrame) -> DataFrame:
+    """Enriched plays whose mis-keyed team code is put right from the two teams of
+    the game, with ``repair``: which code was replaced, ``none`` or ``unresolved``.
+
+    A code is replaced if it is neither team of the game while the other code is
+    one of them.  Both codes stay where that doesn't settle it.
+    """
+    plays = enrich_plays(clean_plays(raw, ["home_team", "away_team"]))
+    home, away = normalize_code("home_team"), normalize_code("away_team")
+    offence, defence = (F.col(c).isin(home, away) for c in ("posteam", "defteam"))
+    repair = (F.when(home == away, "unresolved").when(defence & ~offence, "posteam").when(offence & ~defence, "defteam")
+              .when(offence & defence & (F.col("posteam") != F.col("defteam")), "none").otherwise("unresolved"))
+
+    def other(c: str) -> Column:
+        return F.when(F.col(c) == home, away).otherwise(home)
+
+    right = {"posteam": F.when(F.col("repair") == "posteam", other("defteam")).otherwise(F.col("posteam")),
+             "defteam": F.when(F.col("repair") == "defteam", other("posteam")).otherwise(F.col("defteam"))}
+    return plays.withColumn("repair", repair).withColumns(right).drop("home_team", "away_team")
+
+
 def rejected_plays(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning drops, tagged with the first rule it fails."""
     return (

@@ -68,6 +68,13 @@ def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
                        publish_as="enriched_plays")
 
 
+def repair_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query: the enriched plays with mis-keyed team codes put right, written as
+    files and read back, so that no phantom team enters the reliability results."""
+    return write_table(ops.repair_team_codes(read_plays(spark, data_dir)), job_output(spark, "repair_team_codes", "repaired"),
+                       publish_as="repaired_plays")
+
+
 def clean_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.clean_verification(ops.clean_plays(read_plays(spark, data_dir)))
 

@@ -65,3 +65,16 @@ DESCRIBE_CLEAN_SCHEMA_SQL = """SELECT * FROM (VALUES
   (9, 'success', 'int'), (10, 'interception', 'int'), (11, 'fumble_lost', 'int'),
   (12, 'qb_dropback', 'int'), (13, 'vegas_wp', 'double'), (14, 'wp', 'double'), (15, 'wpa', 'double')
 ) AS t(position, column_name, data_type)"""
+
+REPAIR_TEAM_CODES_SQL = f"""WITH {ENRICHED_CTE},
+games AS (SELECT DISTINCT game_id, upper(trim(home_team)) AS home, upper(trim(away_team)) AS away FROM plays),
+teams AS (
+  SELECT *, posteam IN (home, away) AS off_known, defteam IN (home, away) AS def_known FROM enriched JOIN games USING (game_id)
+)
+SELECT game_id, season, week,
+  CASE WHEN home <> away AND def_known AND NOT off_known THEN CASE WHEN defteam = home THEN away ELSE home END ELSE posteam END AS posteam,
+  CASE WHEN home <> away AND off_known AND NOT def_known THEN CASE WHEN posteam = home THEN away ELSE home END ELSE defteam END AS defteam,
+  pass, rush, epa, success, interception, fumble_lost, qb_dropback, vegas_wp, wp, wpa, positive_epa,
+  CASE WHEN home = away THEN 'unresolved' WHEN off_known AND def_known AND posteam <> defteam THEN 'none'
+    WHEN def_known AND NOT off_known THEN 'posteam' WHEN off_known AND NOT def_known THEN 'defteam' ELSE 'unresolved' END AS repair
+FROM teams"""

@@ -82,3 +82,16 @@ def test_reload_empties_a_season_without_clean_rows(spark, tmp_path):
     cleaning.load_seasons(raw_df(spark, [play(play_id=1, season=2020), play(play_id=2, season=2021)]), path)
     cleaning.load_seasons(raw_df(spark, [play(play_id=2, season=2021, epa="NA")]), path, [2021])
     assert [r.season for r in cleaning.read_seasonal_table(spark, path).collect()] == [2020]
+
+
+def test_mis_keyed_codes_are_put_right_from_the_game(spark):
+    rows = [("AAA", "BBB"), ("AAAZ", "BBB"), (" aaa", "BBX"), ("XXX", "YYY"), ("BBB", "BBB")]
+    plays = [play(posteam=p, defteam=d) for p, d in rows] + [play(posteam="XXX", defteam="AAA", home_team="AAA")]
+    found = sorted((r.posteam, r.defteam, r.repair) for r in ops.repair_team_codes(raw_df(spark, plays)).collect())
+    assert found == [("AAA", "BBB", "defteam"), ("AAA", "BBB", "none"), ("AAA", "BBB", "posteam"), ("BBB", "BBB", "unresolved"),
+                     ("XXX", "AAA", "unresolved"), ("XXX", "YYY", "unresolved")]
+
+
+def test_not_a_number_in_the_feed_counts_as_missing(spark):
+    rows = [play(epa="1"), play(epa="NaN"), play(epa="3", wp="NaN")]
+    assert sorted((r.epa, r.wp) for r in ops.clean_plays(raw_df(spark, rows)).collect()) == [(1.0, 0.5), (3.0, None)]
