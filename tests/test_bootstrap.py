@@ -1,4 +1,7 @@
+import re
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from splitstat.operators.bootstrap import bootstrap_pearson, poisson_bootstrap_pearson
@@ -68,3 +71,10 @@ def test_poisson_bootstrap_brackets_the_point_estimate(spark):
     exact = np.corrcoef(p.x, p.y)[0, 1]
     assert r.pairs == 80 and r.ci_lower <= exact <= r.ci_upper
     assert abs(r.boot_mean - exact) < 0.05
+
+
+@pytest.mark.parametrize("draws", ["hash", "sequence"])
+def test_draw_weights_are_not_gathered_for_a_broadcast(spark, draws):
+    boot = bootstrap_pearson(_pairs(spark), ["grp"], "x", "y", ["season", "team"], 100, 42, draws)
+    joins = re.findall(r"(\w+Join) \[_m#\d+L?, _i#\d+L?\]", boot._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
