@@ -78,3 +78,9 @@ def test_draw_weights_are_not_gathered_for_a_broadcast(spark, draws):
     boot = bootstrap_pearson(_pairs(spark), ["grp"], "x", "y", ["season", "team"], 100, 42, draws)
     joins = re.findall(r"(\w+Join) \[_m#\d+L?, _i#\d+L?\]", boot._jdf.queryExecution().executedPlan().toString())
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def test_group_values_are_broadcast_not_the_pairs(spark):
+    boot = bootstrap_pearson(_pairs(spark), ["grp"], "x", "y", ["season", "team"], 100, 42)
+    joins = re.findall(r"(\w+Join) \[grp#\d+L?\], \[grp#\d+L?\], Inner, (\w+)", boot._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {("BroadcastHashJoin", "BuildRight")}
