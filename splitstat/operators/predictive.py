@@ -46,7 +46,8 @@ def early_outcome_pairs(series: DataFrame, team_results: DataFrame, ns: Sequence
                         last_game: int = LAST_GAME) -> DataFrame:
     """Early metric (and baseline) values paired with late outcomes."""
     outcomes = outcome_windows(team_results, ns, last_game).where(F.col("late_wins").isNotNull())
-    metrics = early_values(series, ns, last_game).join(outcomes, ["season", "team", "n_games"]).select(
+    # Both sides have a row per team-season, too many to broadcast.
+    metrics = early_values(series, ns, last_game).join(outcomes.hint("merge"), ["season", "team", "n_games"]).select(
         *PAIR_KEYS, "early_value", "late_wins", "late_point_diff"
     )
     baseline = outcomes.where(F.col("early_point_diff").isNotNull()).select(

@@ -1,5 +1,7 @@
 """Declared metrics, forecasts, differences and pairs of seasons, against numpy."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from splitstat.operators.adjust import adjusted_series
 from splitstat.operators.calibration import calibration
 from splitstat.operators.clean import clean_plays, enrich_plays
 from splitstat.operators.forecast import leave_one_out
-from splitstat.operators.predictive import difference_from_baseline
+from splitstat.operators.predictive import difference_from_baseline, early_outcome_pairs
 from splitstat.operators.series import consecutive_seasons
 from splitstat.plans import declared, opponent, predictive, reliability
 from splitstat.plans.io import enriched_from
@@ -134,3 +136,11 @@ def test_chances_on_a_border_belong_to_the_upper_bin(spark):
     found = {r.bin: r for r in calibration(plays, results, ["wp", "vegas_wp"]).collect()}
     assert {b: r.plays for b, r in found.items()} == {0: 1, 1: 1, 3: 1, 7: 1, 9: 2}
     assert found[9].brier == pytest.approx(0.01**2 / 2) and found[0].gap == 1
+
+
+def test_outcomes_are_merged_with_early_values(spark):
+    series = spark.sql("SELECT * FROM VALUES ('off_epa', 2020, 'AAA', 1, 0.5D) AS t(metric, season, team, game_num, metric_value)")
+    results = spark.sql("SELECT * FROM VALUES (2020, 'AAA', 1, 1, 7) AS t(season, team, game_num, win, point_diff)")
+    pairs = early_outcome_pairs(series, results, [1])
+    joins = re.findall(r"(\w+Join) \[season#\d+L?, team#\d+, n_games#\d+\]", pairs._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
