@@ -20,12 +20,33 @@ _RATE = 0.01
 #: in units of one occurrence.  Rare words so keep what each occurrence taught.
 _OWN_RATE, _OWN_START = 0.1, {"E": 1e-3, "O": 1.0, "o": 1.0}
 _ROWS = 1 << 14
+#: The largest sum of a word's weights whose exp needs no scaling.
+_REACH = 40
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _choice(words: np.ndarray, states: np.ndarray, targets: np.ndarray, each: np.float32 | None, small: bool) -> tuple[np.ndarray, ...]:
+    """Log share of each target among ``words``.  With ``each``, the weight of one
+    target in the loss, also the slopes of words and of states."""
+    # One row per word: sums over words then run along whole rows.
+    shares = words @ states.T
+    if not small:
+        shares -= shares.max(axis=0)
+    at = targets, np.arange(len(targets))
+    found = shares[at]
+    np.exp(shares, out=shares)
+    total = shares.sum(axis=0)
+    found -= np.log(total)
+    if each is None:
+        return found, None, None
+    shares[at] -= total
+    scale = (each / total)[:, None]
+    return found, shares @ (states * scale), (shares.T @ words) * scale
+
+
 class Model:
     """``counts`` holds a number for each symbol, in the order of classes.  The
     first ``words`` symbols share classes of 32 or more; each later one is a
@@ -69,43 +90,34 @@ class Model:
     def output(self, states: np.ndarray, targets: np.ndarray, slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each target after its state.  With ``slope``, the
         loss's slopes are added to it and those of the states returned."""
-        classes, rows = self.of[targets], np.arange(len(targets))
-        back, each = None, np.float32(1 / max(1, len(targets)))
-        logits = states @ self.part(self.weights, "W")
-        logits += self.part(self.weights, "w")
-        logits -= logits.max(axis=1, keepdims=True)
-        shares = np.exp(logits)
-        total = shares.sum(axis=1)
-        found = logits[rows, classes] - np.log(total)
-        if slope is not None:
-            shares *= (each / total)[:, None]
-            shares[rows, classes] -= each
-            self.part(slope, "W")[:] += states.T @ shares
-            self.part(slope, "w")[:] += shares.sum(axis=0)
-            back = shares @ self.part(self.weights, "W").T
-        words, shift = self.part(self.weights, "O"), self.part(self.weights, "o")
-        slopes = None if slope is None else (self.part(slope, "O"), self.part(slope, "o"))
+        classes, each = self.of[targets], None if slope is None else np.float32(1 / max(1, len(targets)))
         order = np.argsort(classes.astype(np.int16 if len(self.cuts) < 2**15 else np.int64), kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(self.cuts)))
+        classes = classes[order]
+        # The last column of the states meets the shift of each word.
+        states = np.column_stack([states, np.ones(len(states), states.dtype)])[order]
+        tables = [np.column_stack([self.part(self.weights, "W").T, self.part(self.weights, "w")]), np.column_stack([self.part(self.weights, "O"), self.part(self.weights, "o")])]
+        # States lie between -1 and 1, so small weights can't leave the range of exp.
+        small = all(np.abs(table).sum(axis=1).max(initial=0) < _REACH for table in tables)
+        found, own, back = _choice(tables[0], states, classes, each, small)
+        if slope is not None:
+            self.part(slope, "W")[:] += own[:, :-1].T
+            self.part(slope, "w")[:] += own[:, -1]
+            slopes = self.part(slope, "O"), self.part(slope, "o")
+        cuts = np.searchsorted(classes, np.arange(len(self.cuts)))
+        within = targets[order] - self.cuts[np.minimum(classes, len(self.cuts) - 1)]
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a == b:
                 continue
-            some, own = order[a:b], slice(self.cuts[k], self.cuts[k + 1])
-            within, near = targets[some] - self.cuts[k], states[some]
-            logits = near @ words[own].T
-            logits += shift[own]
-            logits -= logits.max(axis=1, keepdims=True)
-            gained = logits[rows[: b - a], within]
-            shares = np.exp(logits, out=logits)
-            total = shares.sum(axis=1)
-            found[some] += gained - np.log(total)
+            words = slice(self.cuts[k], self.cuts[k + 1])
+            gained, own, up = _choice(tables[1][words], states[a:b], within[a:b], each, small)
+            found[a:b] += gained
             if slope is not None:
-                shares *= (each / total)[:, None]
-                shares[rows[: b - a], within] -= each
-                slopes[0][own] += shares.T @ near
-                slopes[1][own] += shares.sum(axis=0)
-                back[some] += shares @ words[own]
-        return found, back
+                slopes[0][words] += own[:, :-1]
+                slopes[1][words] += own[:, -1]
+                back[a:b] += up
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return found[place], None if slope is None else back[place, :-1]
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray, slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
         """Slopes of the mean loss over a window (steps by streams), the state

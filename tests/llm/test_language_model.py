@@ -108,3 +108,10 @@ def test_scores_match_a_pass_word_by_word():
             last = np.array([word])
         expected.append(total)
     assert model.score(np.concatenate(texts), np.cumsum([len(t) for t in texts])) == pytest.approx(expected, abs=1e-3)
+
+
+def test_shares_of_large_weights_sum_to_one():
+    model = Model(np.arange(1, 44), 40)
+    model.weights += np.random.default_rng(1).normal(0, 60, len(model.weights)).astype(np.float32)
+    one = [model.score(np.array([k]), np.array([1]))[0] for k in range(43)]
+    assert np.exp(one).sum() == pytest.approx(1, abs=1e-3)
