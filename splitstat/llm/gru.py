@@ -4,6 +4,9 @@ The output is factored: first a word's class, then, for frequent words, the
 word within its class.  Both the number of classes and their sizes grow with
 the square root of the number of words.  Training runs back through a window
 of steps; the state is carried on from window to window.
+
+States and gates have a row for each text, stored column by column: each gate is
+then one block of memory.
 """
 
 from __future__ import annotations
@@ -20,17 +23,33 @@ _RATE = 0.01
 #: in units of one occurrence.  Rare words so keep what each occurrence taught.
 _OWN_RATE, _OWN_START = 0.1, {"E": 1e-3, "O": 1.0, "o": 1.0}
 _ROWS = 1 << 14
+#: Numbers worked on at once, so that they stay in a processor's cache.
+_CELLS = 1 << 16
 #: The largest sum of a word's weights whose exp needs no scaling.
 _REACH = 40
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _by_columns(rows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``rows @ table``, stored column by column."""
+    return (table.T @ rows.T).T
 
 
 def _choice(words: np.ndarray, states: np.ndarray, targets: np.ndarray, each: np.float32 | None, small: bool) -> tuple[np.ndarray, ...]:
     """Log share of each target among ``words``.  With ``each``, the weight of one
     target in the loss, also the slopes of words and of states."""
+    some = max(256, _CELLS // len(words))
+    if len(targets) > some:
+        parts = [_choice(words, states[a : a + some], targets[a : a + some], each, small) for a in range(0, len(targets), some)]
+        found = np.concatenate([p[0] for p in parts])
+        return (found, None, None) if each is None else (found, sum(p[1] for p in parts), np.concatenate([p[2] for p in parts]))
     # One row per word: sums over words then run along whole rows.
     shares = words @ states.T
     if not small:
@@ -38,7 +57,7 @@ def _choice(words: np.ndarray, states: np.ndarray, targets: np.ndarray, each: np
     at = targets, np.arange(len(targets))
     found = shares[at]
     np.exp(shares, out=shares)
-    total = shares.sum(axis=0)
+    total = np.ones(len(shares), shares.dtype) @ shares
     found -= np.log(total)
     if each is None:
         return found, None, None
@@ -81,24 +100,29 @@ class Model:
 
     def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what the way back needs."""
-        given, own = self.part(self.weights, "E")[symbols], state @ self.part(self.weights, "U")
+        given, own = np.asfortranarray(self.part(self.weights, "E")[symbols]), _by_columns(state, self.part(self.weights, "U"))
         gates = _sigmoid(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
         return new + keep * (state - new), keep, reset, new, own[:, 2 * HIDDEN :]
 
-    def output(self, states: np.ndarray, targets: np.ndarray, slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probability of each target after its state.  With ``slope``, the
-        loss's slopes are added to it and those of the states returned."""
+    def tables(self) -> tuple[np.ndarray, np.ndarray, bool]:
+        """The weights of classes and of words, each with its shift as the last
+        column, and whether ``exp`` of their sums needs no scaling."""
+        tables = [np.column_stack([self.part(self.weights, "W").T, self.part(self.weights, "w")]), np.column_stack([self.part(self.weights, "O"), self.part(self.weights, "o")])]
+        # States lie between -1 and 1, so small weights can't leave the range of exp.
+        return *tables, all((np.abs(table) @ np.ones(HIDDEN + 1, table.dtype)).max(initial=0) < _REACH for table in tables)
+
+    def output(self, states: np.ndarray, targets: np.ndarray, tables: tuple[np.ndarray, np.ndarray, bool], slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probability of each target after its state, by what ``tables`` gave.  With
+        ``slope``, the loss's slopes are added to it and those of the states returned."""
         classes, each = self.of[targets], None if slope is None else np.float32(1 / max(1, len(targets)))
         order = np.argsort(classes.astype(np.int16 if len(self.cuts) < 2**15 else np.int64), kind="stable")
         classes = classes[order]
         # The last column of the states meets the shift of each word.
         states = np.column_stack([states, np.ones(len(states), states.dtype)])[order]
-        tables = [np.column_stack([self.part(self.weights, "W").T, self.part(self.weights, "w")]), np.column_stack([self.part(self.weights, "O"), self.part(self.weights, "o")])]
-        # States lie between -1 and 1, so small weights can't leave the range of exp.
-        small = all(np.abs(table).sum(axis=1).max(initial=0) < _REACH for table in tables)
-        found, own, back = _choice(tables[0], states, classes, each, small)
+        of_classes, of_words, small = tables
+        found, own, back = _choice(of_classes, states, classes, each, small)
         if slope is not None:
             self.part(slope, "W")[:] += own[:, :-1].T
             self.part(slope, "w")[:] += own[:, -1]
@@ -109,7 +133,7 @@ class Model:
             if a == b:
                 continue
             words = slice(self.cuts[k], self.cuts[k + 1])
-            gained, own, up = _choice(tables[1][words], states[a:b], within[a:b], each, small)
+            gained, own, up = _choice(of_words[words], states[a:b], within[a:b], each, small)
             found[a:b] += gained
             if slope is not None:
                 slopes[0][words] += own[:, :-1]
@@ -130,21 +154,24 @@ class Model:
             steps.append((state, *self.step(x, state)))
             state = steps[-1][1]
             kept.append(state)
-        found, back = self.output(np.concatenate(kept), targets.ravel(), slope)
+        found, back = self.output(np.concatenate(kept), targets.ravel(), self.tables(), slope)
         back = back.reshape(len(inputs), -1, HIDDEN)
         later, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
         recurrent = self.part(self.weights, "U")
         for t in reversed(range(len(inputs))):
             before, _, keep, reset, new, own = steps[t]
-            up = back[t] + later
-            raw = up * (1 - keep) * (1 - new * new)
-            given[t, :, :HIDDEN] = up * (before - new) * keep * (1 - keep)
-            given[t, :, HIDDEN : 2 * HIDDEN] = raw * own * reset * (1 - reset)
-            given[t, :, 2 * HIDDEN :] = raw
-            inner = given[t].copy()
+            later += back[t]
+            left, inner = later * (1 - keep), np.empty((len(later), 3 * HIDDEN), later.dtype, "F")
+            raw = left * (1 - new * new)
+            inner[:, :HIDDEN] = left * (before - new) * keep
+            inner[:, HIDDEN : 2 * HIDDEN] = raw * own * reset * (1 - reset)
+            inner[:, 2 * HIDDEN :] = raw
+            given[t] = inner
             inner[:, 2 * HIDDEN :] *= reset
             self.part(slope, "U")[:] += before.T @ inner
-            later = (up * keep + inner @ recurrent.T) * ~fresh[t][:, None]
+            later *= keep
+            later += _by_columns(inner, recurrent.T)
+            later *= ~fresh[t][:, None]
         order = np.argsort(inputs.ravel(), kind="stable")
         symbols, first = np.unique(inputs.ravel()[order], return_index=True)
         self.part(slope, "E")[symbols] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
@@ -159,7 +186,7 @@ class Model:
         length = -(-len(texts) // streams)
         # The last stream is filled up with the first words again.
         table = np.arange(streams * length).reshape(streams, length).T % len(texts)
-        state, slope, square = np.zeros((streams, HIDDEN), np.float32), np.zeros_like(self.weights), np.zeros_like(self.weights)
+        state, slope, square = np.zeros((streams, HIDDEN), np.float32, "F"), np.zeros_like(self.weights), np.zeros_like(self.weights)
         mean = {name: np.zeros(self.shapes[name], np.float32) for name in "UWw"}
         for name, start in _OWN_START.items():
             self.part(square, name)[:] = start
@@ -180,8 +207,10 @@ class Model:
             met[-1] = False
             # Classes in use that lie side by side learn together.
             for first_class, last_class in np.flatnonzero(met[1:] != met[:-1]).reshape(-1, 2):
-                for name in "Oo":
-                    self._learn_own(name, slice(self.cuts[first_class], self.cuts[last_class]), slope, square, at.size)
+                low, high = self.cuts[first_class], self.cuts[last_class]
+                for a in range(low, high, _CELLS // HIDDEN):
+                    for name in "Oo":
+                        self._learn_own(name, slice(a, min(high, a + _CELLS // HIDDEN)), slope, square, at.size)
 
     def _learn_own(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, square: np.ndarray, tokens: int) -> None:
         new = self.part(slope, name)[rows] * np.float32(tokens)
@@ -200,7 +229,7 @@ class Model:
         lengths = ends - starts
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[order], lengths[order]
-        total, state = np.zeros(len(ends)), np.zeros((len(ends), HIDDEN), np.float32)
+        total, state, tables = np.zeros(len(ends)), np.zeros((len(ends), HIDDEN), np.float32, "F"), self.tables()
         last = np.full(len(ends), self.symbols)
         for a in range(0, int(lengths.max(initial=0)), window):
             states, targets, owner = [], [], []
@@ -211,7 +240,7 @@ class Model:
                 targets.append(last)
                 owner.append(np.arange(n))
             states, targets = np.concatenate(states), np.concatenate(targets)
-            found = [self.output(states[k : k + _ROWS], targets[k : k + _ROWS])[0] for k in range(0, len(targets), _ROWS)]
+            found = [self.output(states[k : k + _ROWS], targets[k : k + _ROWS], tables)[0] for k in range(0, len(targets), _ROWS)]
             total += np.bincount(np.concatenate(owner), np.concatenate(found), len(total))
         out = np.empty(len(ends))
         out[order] = total

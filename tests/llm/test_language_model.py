@@ -62,6 +62,11 @@ def test_slopes_match_differences():
             assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(slope[k], abs=1e-4), name
 
 
+def test_each_gate_is_one_block_of_memory():
+    parts = Model(np.arange(1, 44), 40).step(np.arange(5), np.zeros((5, HIDDEN), np.float32, "F"))
+    assert all(part.flags.f_contiguous for part in parts)
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, sf001):
     rows = language_model.document_likelihoods(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert rows[0] > rows[1] + 0.05 * rows[2]
