@@ -11,7 +11,8 @@ then one block of memory.
 
 from __future__ import annotations
 
-from math import isqrt
+from collections.abc import Callable
+from math import isqrt, prod
 
 import numpy as np
 
@@ -21,14 +22,19 @@ STREAMS, WINDOW = 512, 16
 _RATE = 0.01
 #: The rate of what belongs to one word, and the squared slopes it starts from,
 #: in units of one occurrence.  Rare words so keep what each occurrence taught.
-_OWN_RATE, _OWN_START = 0.1, {"E": 1e-3, "O": 1.0, "o": 1.0}
-_ROWS = 1 << 14
+_OWN_RATE, _OWN_START = 0.1, {"E": 1e-3, "words": 1.0}
+#: Tokens scored at once.
+_ROWS = 1 << 16
 #: Numbers worked on at once, so that they stay in a processor's cache.
 _CELLS = 1 << 16
 #: The largest sum of a word's weights whose exp needs no scaling.
 _REACH = 40
 
 
+#: Takes the name of a table, some of its rows, and the loss's slopes for them.
+Learn = Callable[[str, np.ndarray | slice, np.ndarray], None]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     """In place."""
     np.negative(x, out=x)
@@ -78,12 +84,10 @@ class Model:
             cuts.append(min(words, cuts[-1] + max(CLASS, 4 * isqrt(cuts[-1]))))
         self.cuts = np.array(cuts)
         self.of = np.searchsorted(np.append(self.cuts, np.arange(words + 1, self.symbols)), np.arange(self.symbols), "right") - 1
-        shapes = {"E": (self.symbols + 1, 3 * HIDDEN), "U": (HIDDEN, 3 * HIDDEN), "W": (HIDDEN, int(self.of[-1]) + 1), "w": (int(self.of[-1]) + 1,),
-                  "O": (words, HIDDEN), "o": (words,)}
-        sizes = [int(np.prod(s)) for s in shapes.values()]
-        self.weights = np.empty(sum(sizes), np.float32)
-        self.slices = dict(zip(shapes, np.split(np.arange(sum(sizes)), np.cumsum(sizes)[:-1]), strict=True))
-        self.shapes = shapes
+        # Classes and words have their shift as the last column.
+        self.shapes = {"E": (self.symbols + 1, 3 * HIDDEN), "U": (HIDDEN, 3 * HIDDEN), "classes": (int(self.of[-1]) + 1, HIDDEN + 1), "words": (words, HIDDEN + 1)}
+        self.starts = dict(zip(self.shapes, np.cumsum([0, *[prod(s) for s in self.shapes.values()]]).tolist(), strict=False))
+        self.weights = np.empty(sum(prod(s) for s in self.shapes.values()), np.float32)
         if weights is None:
             self.weights[:] = np.random.default_rng(11).normal(0, 0.1, len(self.weights))
             share = np.log(counts + 1.0)
@@ -94,9 +98,23 @@ class Model:
         else:
             self.weights[:] = weights
 
+    def table(self, vector: np.ndarray, name: str) -> np.ndarray:
+        """One of the tables that lie end to end in ``vector``."""
+        start, shape = self.starts[name], self.shapes[name]
+        return vector[start : start + prod(shape)].reshape(shape)
+
     def part(self, vector: np.ndarray, name: str) -> np.ndarray:
-        own = self.slices[name]
-        return vector[own[0] : own[0] + len(own)].reshape(self.shapes[name])
+        """``E`` and ``U`` of the gates; ``W`` and the shifts ``w`` of classes; ``O`` and ``o`` of words."""
+        if name in self.shapes:
+            return self.table(vector, name)
+        rows = self.table(vector, "classes" if name in "Ww" else "words")
+        return {"W": rows[:, :-1].T, "w": rows[:, -1], "O": rows[:, :-1], "o": rows[:, -1]}[name]
+
+    @property
+    def slices(self) -> dict[str, np.ndarray]:
+        """Where the weights of each part lie."""
+        places = np.arange(len(self.weights))
+        return {name: self.part(places, name).ravel() for name in "EUWwOo"}
 
     def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what the way back needs."""
@@ -106,28 +124,25 @@ class Model:
         new = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
         return new + keep * (state - new), keep, reset, new, own[:, 2 * HIDDEN :]
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, bool]:
-        """The weights of classes and of words, each with its shift as the last
-        column, and whether ``exp`` of their sums needs no scaling."""
-        tables = [np.column_stack([self.part(self.weights, "W").T, self.part(self.weights, "w")]), np.column_stack([self.part(self.weights, "O"), self.part(self.weights, "o")])]
+    def small(self) -> bool:
+        """Whether ``exp`` of sums over classes and words needs no scaling."""
         # States lie between -1 and 1, so small weights can't leave the range of exp.
-        return *tables, all((np.abs(table) @ np.ones(HIDDEN + 1, table.dtype)).max(initial=0) < _REACH for table in tables)
+        tables = [self.table(self.weights, name) for name in ("classes", "words")]
+        return all((np.abs(table) @ np.ones(HIDDEN + 1, table.dtype)).max(initial=0) < _REACH for table in tables)
 
-    def output(self, states: np.ndarray, targets: np.ndarray, tables: tuple[np.ndarray, np.ndarray, bool], slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probability of each target after its state, by what ``tables`` gave.  With
-        ``slope``, the loss's slopes are added to it and those of the states returned."""
-        classes, each = self.of[targets], None if slope is None else np.float32(1 / max(1, len(targets)))
+    def output(self, states: np.ndarray, targets: np.ndarray, small: bool, learn: Learn | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probability of each target after its state.  With ``learn``, it is given
+        the loss's slopes, and those of the states are returned."""
+        classes, each = self.of[targets], None if learn is None else np.float32(1 / max(1, len(targets)))
         order = np.argsort(classes.astype(np.int16 if len(self.cuts) < 2**15 else np.int64), kind="stable")
         classes = classes[order]
         # The last column of the states meets the shift of each word.
         states = np.column_stack([states, np.ones(len(states), states.dtype)])[order]
-        of_classes, of_words, small = tables
-        found, own, back = _choice(of_classes, states, classes, each, small)
-        if slope is not None:
-            self.part(slope, "W")[:] += own[:, :-1].T
-            self.part(slope, "w")[:] += own[:, -1]
-            slopes = self.part(slope, "O"), self.part(slope, "o")
-        cuts = np.searchsorted(classes, np.arange(len(self.cuts)))
+        of_words = self.table(self.weights, "words")
+        found, own, back = _choice(self.table(self.weights, "classes"), states, classes, each, small)
+        if learn is not None:
+            learn("classes", slice(None), own)
+        cuts = np.searchsorted(classes, np.arange(len(self.cuts))).tolist()
         within = targets[order] - self.cuts[np.minimum(classes, len(self.cuts) - 1)]
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a == b:
@@ -135,29 +150,37 @@ class Model:
             words = slice(self.cuts[k], self.cuts[k + 1])
             gained, own, up = _choice(of_words[words], states[a:b], within[a:b], each, small)
             found[a:b] += gained
-            if slope is not None:
-                slopes[0][words] += own[:, :-1]
-                slopes[1][words] += own[:, -1]
+            if learn is not None:
                 back[a:b] += up
+                learn("words", words, own)
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        return found[place], None if slope is None else back[place, :-1]
+        return found[place], None if learn is None else back[place, :-1]
 
-    def slopes(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray, slope: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
+    def slopes(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Slopes of the mean loss over a window (steps by streams), the state
-        after it, and the loss.  ``fresh`` marks the first word of a text;
-        ``slope`` can give zeros to write the slopes to."""
-        slope = np.zeros_like(self.weights) if slope is None else slope
+        after it, and the loss.  ``fresh`` marks the first word of a text."""
+        slope = np.zeros_like(self.weights)
+
+        def keep(name: str, rows: np.ndarray | slice, new: np.ndarray) -> None:
+            self.table(slope, name)[rows] += new
+
+        return slope, *self.window(inputs, targets, fresh, state, keep)
+
+    def window(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray, learn: Learn) -> tuple[np.ndarray, float]:
+        """The state after a window, and the loss.  ``learn`` is given the slopes of
+        each table's rows once no more is needed of them, so it may change them."""
         steps, kept = [], []
         for x, new in zip(inputs, fresh, strict=True):
             state = state * ~new[:, None]
             steps.append((state, *self.step(x, state)))
             state = steps[-1][1]
             kept.append(state)
-        found, back = self.output(np.concatenate(kept), targets.ravel(), self.tables(), slope)
+        found, back = self.output(np.concatenate(kept), targets.ravel(), self.small(), learn)
         back = back.reshape(len(inputs), -1, HIDDEN)
-        later, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+        later, given = np.zeros_like(state), np.empty((3 * HIDDEN, *inputs.shape), state.dtype)
         recurrent = self.part(self.weights, "U")
+        of_recurrent = np.zeros_like(recurrent)
         for t in reversed(range(len(inputs))):
             before, _, keep, reset, new, own = steps[t]
             later += back[t]
@@ -166,16 +189,17 @@ class Model:
             inner[:, :HIDDEN] = left * (before - new) * keep
             inner[:, HIDDEN : 2 * HIDDEN] = raw * own * reset * (1 - reset)
             inner[:, 2 * HIDDEN :] = raw
-            given[t] = inner
+            given[:, t] = inner.T
             inner[:, 2 * HIDDEN :] *= reset
-            self.part(slope, "U")[:] += before.T @ inner
+            of_recurrent += before.T @ inner
             later *= keep
             later += _by_columns(inner, recurrent.T)
             later *= ~fresh[t][:, None]
-        order = np.argsort(inputs.ravel(), kind="stable")
-        symbols, first = np.unique(inputs.ravel()[order], return_index=True)
-        self.part(slope, "E")[symbols] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
-        return slope, state, -float(found.mean())
+        learn("U", slice(None), of_recurrent)
+        symbols, places = np.unique(inputs, return_inverse=True)
+        places = places.ravel()
+        learn("E", symbols, np.array([np.bincount(places, column.ravel(), len(symbols)) for column in given], state.dtype).T)
+        return state, -float(found.mean())
 
     def train(self, texts: np.ndarray, ends: np.ndarray) -> None:
         """One pass over texts laid end to end; ``ends`` holds where each ends."""
@@ -186,62 +210,58 @@ class Model:
         length = -(-len(texts) // streams)
         # The last stream is filled up with the first words again.
         table = np.arange(streams * length).reshape(streams, length).T % len(texts)
-        state, slope, square = np.zeros((streams, HIDDEN), np.float32, "F"), np.zeros_like(self.weights), np.zeros_like(self.weights)
-        mean = {name: np.zeros(self.shapes[name], np.float32) for name in "UWw"}
+        state, square = np.zeros((streams, HIDDEN), np.float32, "F"), np.zeros_like(self.weights)
+        mean = {name: np.zeros(self.shapes[name], np.float32) for name in ("U", "classes")}
         for name, start in _OWN_START.items():
-            self.part(square, name)[:] = start
-        for n, a in enumerate(range(0, length, WINDOW), 1):
-            at = table[a : a + WINDOW]
-            _, state, _ = self.slopes(inputs[at], texts[at], first[at], state, slope)
-            for name, old in mean.items():
-                new, squares = self.part(slope, name), self.part(square, name)
+            self.table(square, name)[:] = start
+        n = tokens = 0
+
+        def learn(name: str, rows: np.ndarray | slice, new: np.ndarray) -> None:
+            weights, squares = self.table(self.weights, name), self.table(square, name)
+            if name in mean:
+                old = mean[name]
                 old += 0.1 * (new - old)
                 squares += 0.01 * (new * new - squares)
-                self.part(self.weights, name)[:] -= _RATE * (old / (1 - 0.9**n)) / (np.sqrt(squares / (1 - 0.99**n)) + 1e-6)
-                new[:] = 0
-            # Of what belongs to single words, only the part in use has slopes.
-            used = np.unique(inputs[at])
-            self._learn_own("E", used, slope, square, at.size)
-            met = np.zeros(len(self.cuts) + 1, bool)
-            met[1 + np.minimum(self.of[texts[at]], len(self.cuts) - 1)] = True
-            met[-1] = False
-            # Classes in use that lie side by side learn together.
-            for first_class, last_class in np.flatnonzero(met[1:] != met[:-1]).reshape(-1, 2):
-                low, high = self.cuts[first_class], self.cuts[last_class]
-                for a in range(low, high, _CELLS // HIDDEN):
-                    for name in "Oo":
-                        self._learn_own(name, slice(a, min(high, a + _CELLS // HIDDEN)), slope, square, at.size)
-
-    def _learn_own(self, name: str, rows: np.ndarray | slice, slope: np.ndarray, square: np.ndarray, tokens: int) -> None:
-        new = self.part(slope, name)[rows] * np.float32(tokens)
-        self.part(slope, name)[rows] = 0
-        squares = new * new
-        squares += self.part(square, name)[rows]
-        self.part(square, name)[rows] = squares
-        new *= np.float32(_OWN_RATE)
-        new /= np.sqrt(squares, out=squares)
-        self.part(self.weights, name)[rows] -= new
-
-    def score(self, texts: np.ndarray, ends: np.ndarray, window: int = 64) -> np.ndarray:
+                weights -= _RATE * (old / (1 - 0.9**n)) / (np.sqrt(squares / (1 - 0.99**n)) + 1e-6)
+                return
+            new *= np.float32(tokens)
+            total = squares[rows]
+            total += new * new
+            if not isinstance(rows, slice):
+                squares[rows] = total
+            new /= np.sqrt(total)
+            new *= np.float32(_OWN_RATE)
+            weights[rows] -= new
+
+        for n, a in enumerate(range(0, length, WINDOW), 1):
+            at = table[a : a + WINDOW]
+            tokens = at.size
+            state, _ = self.window(inputs[at], texts[at], first[at], state, learn)
+
+    def score(self, texts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log probability of each whole text.  All texts advance together,
         longest first, and leave when they end."""
         starts = np.concatenate([[0], ends[:-1]])
         lengths = ends - starts
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[order], lengths[order]
-        total, state, tables = np.zeros(len(ends)), np.zeros((len(ends), HIDDEN), np.float32, "F"), self.tables()
+        total, state, small = np.zeros(len(ends)), np.zeros((len(ends), HIDDEN), np.float32, "F"), self.small()
         last = np.full(len(ends), self.symbols)
-        for a in range(0, int(lengths.max(initial=0)), window):
-            states, targets, owner = [], [], []
-            for t in range(a, min(a + window, int(lengths[0]))):
-                n = int(np.searchsorted(-lengths, -t))
-                state, last = self.step(last[:n], state[:n])[0], texts[starts[:n] + t]
-                states.append(state)
-                targets.append(last)
-                owner.append(np.arange(n))
-            states, targets = np.concatenate(states), np.concatenate(targets)
-            found = [self.output(states[k : k + _ROWS], targets[k : k + _ROWS], tables)[0] for k in range(0, len(targets), _ROWS)]
-            total += np.bincount(np.concatenate(owner), np.concatenate(found), len(total))
+        longest = int(lengths.max(initial=0))
+        # Texts that are longer than t words, for each t.
+        left = len(ends) - np.cumsum(np.bincount(lengths, minlength=1))
+        states, targets, size = [], [], 0
+        for t, n in enumerate(left[:longest].tolist()):
+            state, last = self.step(last[:n], state[:n])[0], texts[starts[:n] + t]
+            states.append(state)
+            targets.append(last)
+            size += n
+            # Long texts that are left alone wait until there is enough to do at once.
+            if size >= _ROWS or t == longest - 1:
+                some, words = np.concatenate(states), np.concatenate(targets)
+                found = np.concatenate([self.output(some[k : k + _ROWS], words[k : k + _ROWS], small)[0] for k in range(0, size, _ROWS)])
+                total += np.bincount(np.concatenate([np.arange(len(x)) for x in targets]), found, len(total))
+                states, targets, size = [], [], 0
         out = np.empty(len(ends))
         out[order] = total
         return out

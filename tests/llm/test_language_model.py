@@ -120,3 +120,10 @@ def test_shares_of_large_weights_sum_to_one():
     model.weights += np.random.default_rng(1).normal(0, 60, len(model.weights)).astype(np.float32)
     one = [model.score(np.array([k]), np.array([1]))[0] for k in range(43)]
     assert np.exp(one).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_a_long_text_is_scored_many_words_at_once(monkeypatch):
+    sizes, output = [], Model.output
+    monkeypatch.setattr(Model, "output", lambda self, states, *rest: sizes.append(len(states)) or output(self, states, *rest))
+    Model(np.arange(1, 44), 40).score(np.arange(5000) % 43, np.array([5000]))
+    assert sizes == [5000]
