reference_draw_bootstrap: count each replicate's seeded draws in one place

Symptom: the query shuffles more than it reads; its drawn weights go through two shuffles, one to merge them and one to join them with the pairs.
Evidence: 44 MB were shuffled for a feed of 0.01 GB; a replicate that crossed two blocks of the sequence left partial counts in both, so all counts were grouped again.
Fix: a block now draws its last replicate to the end and leaves out one begun earlier, so counts need no merging.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 996 s, shuffle 2.91 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 122 MB; at 6 GB of input CPU 4039 -> 3234 s, shuffle 12.59 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 453 MB; with hot keys, at 1 GB of input CPU 1099 -> 892 s, shuffle 2.91 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 738 -> 122 MB.

@@ -25,7 +25,8 @@ replicate would make them: replicate b takes outputs b*m .. b*m+m-1 of the
 accepted sequence.  The sequence is cut into fixed-size blocks computed in
 parallel by jumping the generator ahead; a first pass counts the outputs
 ``nextInt`` rejects in each block, a running sum over blocks gives each
-block's first draw number, and a second pass emits the draw counts.
+block's first draw number, and a second pass emits the draw counts of the
+replicates that begin in each block.
 """
 
 from __future__ import annotations
@@ -173,33 +174,41 @@ def _block_rejections(seed: int, block: int):
     return run
 
 
+def _accepted(seed: int, start: int, count: int, bound: int) -> np.ndarray:
+    values, rejected = lcg.bounded(lcg.next31_block(seed, start, count), bound)
+    return values[~rejected]
+
+
 def _block_draws(seed: int, block: int):
+    """Draw counts of the replicates that begin in each block.
+
+    The last of them is drawn to its end, beyond the block, so that every
+    replicate is counted whole in one place.
+    """
     def run(batches):
         for pdf in batches:
-            out = []
-            for m, k, need, total, blk, first in zip(
-                pdf["_m"], pdf["_k"], pdf["_need"], pdf["_total"], pdf["_blk"], pdf["_first"]
-            ):
-                start = int(blk) * block
-                bits = lcg.next31_block(seed, start, min(block, int(total) - start))
-                values, rejected = lcg.bounded(bits, int(m))
-                values = values[~rejected]
-                draw = int(first) + np.arange(len(values), dtype=np.int64)
-                keep = draw < int(need)
-                if not keep.any():
+            for m, k, need, total, blk, rej, first in pdf[["_m", "_k", "_need", "_total", "_blk", "_rej", "_first"]].itertuples(index=False):
+                start = blk * block
+                size = min(block, total - start)
+                begin = -(-first // k) * k
+                end = min(-(-(first + size - rej) // k) * k, need)
+                if begin >= end:
                     continue
-                rep = draw[keep] // int(k)
-                pick = values[keep]
-                # Pre-aggregate within the block: one row per (replicate, pick).
+                parts = [_accepted(seed, start, size, m)]
+                start, missing = start + size, end - first - len(parts[0])
+                while missing > 0:
+                    size = min(block, missing)
+                    parts.append(_accepted(seed, start, size, m))
+                    start, missing = start + size, missing - len(parts[-1])
+                pick = np.concatenate(parts)[begin - first:end - first]
+                rep = np.arange(begin, end, dtype=np.int64) // k
                 pairs, counts = np.unique(np.stack([rep, pick]), axis=1, return_counts=True)
-                out.append(pd.DataFrame({
+                yield pd.DataFrame({
                     "_m": np.full(pairs.shape[1], m, dtype=np.int64),
                     "_b": pairs[0].astype(np.int64),
                     "_i": pairs[1].astype(np.int64),
                     "_w": counts.astype(np.float64),
-                }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                })
     return run
 
 
@@ -219,14 +228,13 @@ def sequence_draws(sizes: DataFrame, replicates: int, seed: int, partitions: int
     whole = Window.partitionBy("_m")
     accepted = F.col("_total") - F.sum("_rej").over(whole)
     located = counted.select(
-        "_m", "_k", "_need", "_total", "_blk",
+        "_m", "_k", "_need", "_total", "_blk", "_rej",
         (F.col("_blk") * block - F.coalesce(F.sum("_rej").over(before), F.lit(0))).alias("_first"),
         F.when(accepted >= F.col("_need"), F.lit(True))
         .otherwise(F.raise_error(F.lit("seeded draw sequence ran short of accepted outputs")))
         .alias("_enough"),
     ).where(F.col("_enough")).drop("_enough").repartition(partitions, "_m", "_blk")
-    draws = located.mapInPandas(_block_draws(seed, block), "_m long, _b long, _i long, _w double")
-    return draws.groupBy("_m", "_b", "_i").agg(F.sum("_w").alias("_w"))
+    return located.mapInPandas(_block_draws(seed, block), "_m long, _b long, _i long, _w double")
 
 
 def _replicate_moments(weighted: DataFrame, n_y: int, w: Column) -> DataFrame:

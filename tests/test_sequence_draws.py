@@ -70,6 +70,17 @@ def test_distributed_draws_match_a_sequential_loop(spark, bound, per_rep, reps,
     assert got == _weights_by_brute_force(bound, per_rep, reps, 42)
 
 
+@pytest.mark.parametrize("block", [3, 13, 50, 1000])
+def test_draws_need_no_merging_after_they_are_made(spark, block):
+    sizes = spark.createDataFrame([(13, 13), (40, 40)], "_m long, _k long")
+    draws = sequence_draws(sizes, 20, 42, 4, block)
+    assert "Aggregate" not in draws._jdf.queryExecution().optimizedPlan().toString()
+    rows = draws.collect()
+    for m in (13, 40):
+        found = {(r._b, r._i): r._w for r in rows if r._m == m}
+        assert found == _weights_by_brute_force(m, m, 20, 42) and len(found) == sum(r._m == m for r in rows)
+
+
 def _pearson(xs, ys):
     """Pearson r as a direct loop over the drawn sample computes it."""
     n = len(xs)
