run_publication: store what several steps of a run read

Symptom: a run reads its own tables more often than it has steps that need them.
Evidence: enriched plays were read six times and clean plays three times, as team games and the metric series were made anew for each use and the clean table was checked in two passes.
Fix: team games and the metric series are written once per run, and the clean table is checked in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3473 -> 4098 s, shuffle 9.30 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 18146 -> 14102 s, shuffle 31.12 -> 30.37 GB, spill 0.00 -> 0.00 GB, read 22.35 -> 20.85 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 4516 -> 3811 s, shuffle 9.30 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.49 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -154,9 +154,10 @@ def clean_funnel(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def clean_verification(clean: DataFrame) -> DataFrame:
+def clean_verification(clean: DataFrame, *further: Column) -> DataFrame:
     """One row of checks a correct clean table passes: size, ranges, zero
-    residual missing EPA, zero missing offence and zero non-plays."""
+    residual missing EPA, zero missing offence and zero non-plays.  ``further``
+    aggregates are taken in the same pass."""
     return clean.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.lit(len(clean.columns)).cast("int").alias("column_count"),
@@ -171,6 +172,7 @@ def clean_verification(clean: DataFrame) -> DataFrame:
         F.count(F.when((F.col("pass") == 0) & (F.col("rush") == 0), 1)).alias(
             "neither_pass_nor_rush"
         ),
+        *further,
     )
 
 

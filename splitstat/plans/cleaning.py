@@ -24,10 +24,9 @@ class CleanTableError(RuntimeError):
 def verify_clean(clean: DataFrame) -> dict:
     """Check the written clean table: no missing EPA, offence or defence, and
     every row a pass or a run.  Returns the verification counts."""
-    row = ops.clean_verification(clean).first().asDict()
     play = F.coalesce((F.col("pass") == 1) | (F.col("rush") == 1), F.lit(False))
-    row |= clean.agg(F.count_if(~F.coalesce(present("defteam"), F.lit(False))).alias("bad_defteam"),
-                     F.count_if(~play).alias("no_play")).first().asDict()
+    row = ops.clean_verification(clean, F.count_if(~F.coalesce(present("defteam"), F.lit(False))).alias("bad_defteam"),
+                                 F.count_if(~play).alias("no_play")).first().asDict()
     bad = {k: row[k] for k in ("null_epa", "bad_posteam", "bad_defteam", "neither_pass_nor_rush", "no_play") if row[k]}
     if bad:
         raise CleanTableError(f"clean table fails verification: {bad}")

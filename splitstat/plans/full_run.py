@@ -25,6 +25,7 @@ from splitstat.plans.io import job_output
 from splitstat.plans.opponent import opponent_adjust_table
 from splitstat.plans.publication import Tables, publish_run
 from splitstat.plans.reliability import METRIC_NAMES, stability_table
+from splitstat.session import materialize
 from splitstat.sources.plays import read_feed, table_path
 from splitstat.schema import RAW_PLAYS
 
@@ -50,7 +51,9 @@ def analysis_tables(raw: DataFrame) -> Tables:
     enriched = yield "enriched", enrich_plays(clean)
     yield "team_season", profile.team_season_stats(enriched)
 
-    series = metric_series(number_games(team_game_totals(enriched, STANDARD_METRICS)), STANDARD_METRICS)
+    # Numbering reads its games twice, and both reports read the series.
+    games = materialize(team_game_totals(enriched, STANDARD_METRICS), "team-games")
+    series = materialize(metric_series(number_games(games), STANDARD_METRICS), "series")
     yield "stability", stability_table(series)
 
     results = team_game_results(game_results(raw))

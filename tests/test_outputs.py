@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from splitstat.operators.clean import clean_plays
 from splitstat.operators.reports import quadrant_table
-from splitstat.plans.full_run import run_all
+from splitstat.plans.full_run import analysis_tables, run_all
+from splitstat.session import materialize
 from splitstat.sources.plays import read_feed, read_plays
 from splitstat.sources.results_csv import merge_text_parts, read_results_csv, write_results_csv
 
@@ -49,6 +50,31 @@ def test_full_run_writes_six_tables_and_reruns_replace(spark, sf0001):
     assert len(os.listdir(out)) == 2
 
 
+def test_full_run_reads_its_tables_once_per_step(spark, sf0001):
+    seen = {name: spark.sparkContext.accumulator(0) for name in ("raw", "clean", "enriched")}
+
+    def counted(name, table):
+        count = seen[name]
+
+        def pass_on(batches):
+            for batch in batches:
+                count.add(batch.num_rows)
+                yield batch
+        return table.mapInArrow(pass_on, table.schema)
+
+    raw = read_plays(spark, sf0001)
+    tables, rows = analysis_tables(counted("raw", raw)), {"raw": raw.count()}
+    name, table = next(tables)
+    while name != "opponent_adjust":
+        if name in ("clean", "enriched", "team_season"):
+            table = materialize(table, name)
+            rows[name] = table.count()
+        name, table = tables.send(counted(name, table) if name in seen else table)
+    # Raw plays: cleaning and results.  Clean ones: verification and enrichment.
+    # Enriched ones: team seasons, team games and matchups.
+    assert {name: count.value / rows[name] for name, count in seen.items()} == {"raw": 2, "clean": 2, "enriched": 3}
+
+
 def test_publishing_leaves_other_tables_alone(spark, sf0001):
     spark.sql("DROP VIEW IF EXISTS team_season_stats")
     spark.range(7).write.saveAsTable("team_season_stats")
